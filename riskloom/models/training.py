@@ -9,9 +9,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import SENTINEL
+from riskloom.functions.sql_text import array_of, quoted
 from riskloom.models.learners import Learner
 from riskloom.operators.columns import require_columns, without
-from riskloom.operators.correlation import as_double_array
 from riskloom.operators.steps import FittedStep
 from riskloom.schema import KEY, LABEL
 from riskloom.sources.scratch import materialize
@@ -35,15 +36,16 @@ def feature_names(encoded: DataFrame) -> list[str]:
 class AssembleFeatures(FittedStep):
     """Replace the named columns by one ``features`` vector, in the order of the names.
 
-    Values are rounded to single precision. That removes the last-digit noise of distributed
-    sums, which could otherwise change a tree's splits from one run to the next.
+    Nulls become the sentinel. Values are rounded to single precision, which removes the
+    last-digit noise of distributed sums that could change a tree from one run to the next.
     """
 
     names: list[str]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.names)
-        vector = array_to_vector(as_double_array(self.names).cast("array<float>"))
+        values = (f"coalesce(CAST({quoted(name)} AS float), {SENTINEL}F)" for name in self.names)
+        vector = array_to_vector(array_of(values))
         sized = vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(self.names)}})
         return dataset.select("*", sized).drop(*self.names)
 

@@ -87,16 +87,20 @@ def cross_validate(
 
 
 def _fold_aucs(scores: DataFrame, n_folds: int) -> DataFrame:
-    """Per learner: the rows scored, the AUC of each fold, and the mean of those that exist."""
-    of_fold = (
-        F.max(F.when(F.col("fold") == k, F.col("auc"))).alias(f"auc_fold_{k}")
-        for k in range(n_folds)
-    )
-    n_rows = F.sum(F.col("n_positive") + F.col("n_negative"))
+    """Per learner: the rows scored, the AUC of each fold, and the mean of those that exist.
+
+    The folds are added in their order, so that learners with equal AUCs tie to the last digit.
+    """
+    of_fold = [F.max(F.when(F.col("fold") == k, F.col("auc"))) for k in range(n_folds)]
+    total = sum(F.coalesce(auc, F.lit(0.0)) for auc in of_fold)
     return (
         roc_auc(scores, LABEL, "probability", ["learner_no", "fold"])
         .groupBy("learner_no")
-        .agg(n_rows.alias("n_rows"), *of_fold, F.avg("auc").alias("mean_auc"))
+        .agg(
+            F.sum(F.col("n_positive") + F.col("n_negative")).alias("n_rows"),
+            *(auc.alias(f"auc_fold_{k}") for k, auc in enumerate(of_fold)),
+            F.try_divide(total, F.count("auc")).alias("mean_auc"),
+        )
     )
 
 

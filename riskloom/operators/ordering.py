@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql_text import quoted
+
 _RANGE = "_range"
 _RANGES_PER_PARTITION = 4
 _INFINITY = float("inf")
@@ -62,7 +64,7 @@ def with_running_total(
     )
     before = F.col("_offset") + F.sum("_weight").over(so_far) - F.col("_weight")
     joined = ranged.join(offsets, [*by, _RANGE])
-    return joined.withColumn("total_before", before).drop(_RANGE, "_offset", "_weight")
+    return joined.select(*map(quoted, df.columns), before.alias("total_before"), "group_total")
 
 
 def with_row_position(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -47,4 +47,4 @@ def with_folds(
     order = F.col(key) if seed is None else _lot(key, "folds", seed)
     ranked = with_row_position(df.withColumn("_lot", order), ["_lot", key], by=[label])
     numbers = (_run_number(n_folds).alias(name) for name, n_folds in folds.items())
-    return ranked.select(*df.columns, *numbers)
+    return ranked.select("*", *numbers).drop("_lot", "row_position", "group_size")

@@ -69,12 +69,14 @@ def percentiles(counts: DataFrame, percents: Sequence[int], by: Sequence[str] =
 def sample_deviations(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per column, the sample standard deviation ``std_value``; null below two values.
 
-    Squares are taken around the mean, so large values with a small spread keep their precision.
+    Squares are taken around the mean and corrected for its rounding, so large values with a small
+    spread keep their precision.
     """
     keys = [*by, "column_name"]
     means = counts.groupBy(*keys).agg(_mean().alias("mean_value"))
-    squares = F.sum(F.col("n_rows") * (F.col("number") - F.col("mean_value")) ** 2)
-    n_values = F.sum(F.when(F.col("is_present"), F.col("n_rows")))
+    weight, distance = F.col("n_rows"), F.col("number") - F.col("mean_value")
+    n_values = F.sum(F.when(F.col("is_present"), weight))
+    squares = F.sum(weight * distance**2) - F.sum(weight * distance) ** 2 / n_values
     deviation = F.sqrt(F.try_divide(squares, n_values - 1))
     return counts.join(F.broadcast(means), keys).groupBy(*keys).agg(deviation.alias("std_value"))
 

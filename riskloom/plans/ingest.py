@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,10 +11,10 @@ from riskloom.errors import SchemaError
 from riskloom.functions.sql_text import count_nulls
 from riskloom.operators.columns import union_all
 from riskloom.schema import AMOUNT, KEY, LABEL, PRODUCT, SPLIT, TIME
-from riskloom.sources.csv_lines import is_header, is_record, line_fields, parse_records
-from riskloom.sources.inputs import normalize_names
-from riskloom.sources.outputs import write_tables
-from riskloom.sources.scratch import materialize
+from riskloom.sources.csv_lines import is_header, is_record, line_fields, parse_records, read_lines
+from riskloom.sources.inputs import IDENTITY_SCHEMAS, TRANSACTION_SCHEMAS, normalize_names
+from riskloom.sources.outputs import current_version, write_tables
+from riskloom.sources.scratch import materialize, materialize_columnar
 
 LOADED = "loaded"
 REPEAT = "repeat"
@@ -26,7 +26,7 @@ REQUIRED_COLUMNS = [KEY, LABEL, TIME, AMOUNT, PRODUCT]
 
 
 class Ingested(NamedTuple):
-    """The written table of each split, the quarantined lines, and every record's status."""
+    """The typed table of each split, the quarantined lines, and every record's status."""
 
     tables: dict[str, DataFrame]
     quarantine: DataFrame
@@ -71,21 +71,42 @@ def record_statuses(records: DataFrame, schemas: Mapping[str, StructType]) -> Da
     return marked.select("line_id", SPLIT, status.alias("status"), KEY)
 
 
-def ingest(lines: DataFrame, schemas: Mapping[str, StructType], output: str) -> Ingested:
-    """Publish one typed table per split, and a ``quarantine`` of malformed and repeated lines.
+def sort_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> Ingested:
+    """Sort lines into one typed table per split and a quarantine of malformed and repeated ones.
 
     Statuses are settled on keys alone, so only the rejected line ids have to meet the raw text.
     """
     check_headers(lines, schemas)
     records = lines.where(is_record())
     statuses = materialize(record_statuses(records, schemas))
-    rejected = statuses.where(F.col("status") != LOADED).select("line_id", "status")
+    rejected = materialize_columnar(statuses.where(F.col("status") != LOADED).drop(SPLIT, KEY))
     accepted = records.join(rejected, "line_id", "left_anti")
-    tables = {
-        split: parse_records(accepted.where(F.col(SPLIT) == split), schema).drop(
-            "line_id", "fits_schema"
-        )
+    parsed = {
+        split: parse_records(accepted.where(F.col(SPLIT) == split), schema)
         for split, schema in schemas.items()
     }
-    written = write_tables({**tables, QUARANTINE: records.join(rejected, "line_id")}, output)
+    tables = {split: table.drop("line_id", "fits_schema") for split, table in parsed.items()}
+    return Ingested(tables, records.join(rejected, "line_id"), statuses)
+
+
+def ingest(lines: DataFrame, schemas: Mapping[str, StructType], output: str) -> Ingested:
+    """Publish a table per split and the ``quarantine``, and return them as written."""
+    tables, quarantine, statuses = sort_lines(lines, schemas)
+    written = write_tables({**tables, QUARANTINE: quarantine}, output)
     return Ingested({split: written[split] for split in schemas}, written[QUARANTINE], statuses)
+
+
+def ingest_files(spark: SparkSession, csv_dir: str, output: str) -> str:
+    """Publish a data folder for the other jobs from four raw CSV inputs, and return its path.
+
+    ``csv_dir`` holds ``train_transaction.csv``, ``train_identity.csv`` and the same for test,
+    each a file or a folder of files.
+    """
+    tables = {}
+    for kind, schemas in (("transaction", TRANSACTION_SCHEMAS), ("identity", IDENTITY_SCHEMAS)):
+        lines = (read_lines(spark, f"{csv_dir}/{split}_{kind}.csv", split) for split in schemas)
+        typed, quarantine, _ = sort_lines(union_all(lines), schemas)
+        tables |= {f"{split}_{kind}.parquet": table for split, table in typed.items()}
+        tables[f"{kind}_{QUARANTINE}.parquet"] = quarantine
+    write_tables(tables, output)
+    return current_version(spark, output)

@@ -8,8 +8,8 @@ from riskloom.queries.shared_sql import WITH_CELLS, WITH_FENCES, WITH_PAYMENTS,
 def _summary(value: str, percents: Sequence[int]) -> str:
     percentiles = ", ".join(f"quantile_cont({value}, {p / 100}) AS p{p:02d}" for p in percents)
     return f"""count({value}) AS n_values, avg({value}) AS mean_value,
-        stddev_samp({value}) AS std_value, min({value}) AS min_value, {percentiles},
-        max({value}) AS max_value"""
+        list_stddev_samp([v - min({value}) FOR v IN list({value})]) AS std_value,
+        min({value}) AS min_value, {percentiles}, max({value}) AS max_value"""
 
 
 def histogram_sql(table: str, group: str, value: str, n_bins: int) -> str:

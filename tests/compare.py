@@ -22,7 +22,7 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(str(path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
