@@ -13,7 +13,8 @@ class Boosting:
     """Settings of gradient-boosted trees for log loss. The defaults are the untuned model.
 
     ``row_share`` of the rows are drawn for each tree, and ``feature_share`` of the features for
-    each split.
+    each split. MLlib has no penalty on leaf values, so ``min_leaf_rows`` is what keeps deep trees
+    from giving single payments a leaf of their own.
     """
 
     n_rounds: int = 100
@@ -21,7 +22,7 @@ class Boosting:
     learning_rate: float = 0.3
     row_share: float = 1.0
     feature_share: float = 1.0
-    min_leaf_rows: int = 1
+    min_leaf_rows: int = 20
 
     @property
     def passes(self) -> int:
@@ -73,7 +74,7 @@ class Forest:
 Learner = Boosting | Forest
 
 RANDOM_FOREST = Forest()
-SHALLOW_BOOSTING = Boosting(max_depth=3, learning_rate=0.1)
+SHALLOW_BOOSTING = Boosting(max_depth=3, learning_rate=0.1, min_leaf_rows=1)
 DEEP_BOOSTING = Boosting()
 # MLlib limits depth, not leaves; 4 is the greatest depth that cannot give more than 31 of them.
 LEAF_LIMITED_BOOSTING = Boosting(max_depth=4, learning_rate=0.1, min_leaf_rows=20)

@@ -4,7 +4,6 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,8 +74,13 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all the tables, matched by column name."""
-    return reduce(DataFrame.unionByName, tables)
+    """The rows of one or more tables that have the same columns in the same order.
+
+    Spark analyses the whole plan again at every union, so the tables are united in halves.
+    """
+    tables = list(tables)
+    middle = len(tables) // 2
+    return union_all(tables[:middle]).union(union_all(tables[middle:])) if middle else tables[0]
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -91,29 +95,37 @@ def slices(columns: Sequence[str], width: int = SLICE_WIDTH) -> list[Sequence[st
     return [columns[start : start + width] for start in range(0, max(len(columns), 1), width)]
 
 
-def cells(
-    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), sql_type: str = "double"
+def pack_slices(
+    df: DataFrame, expressions: Sequence[str], keep: Sequence[str], sql_type: str
 ) -> DataFrame:
-    """Unpivot to ``(*keep, position, value)``, where ``position`` indexes ``columns``.
+    """Evaluate many SQL expressions as ``(*keep, slice_start, slice_values)``, a row per slice.
 
-    The table is read in narrow slices. On columnar files these are disjoint scans that run side
-    by side and stay within generated code, which is about twice as fast as one wide scan.
+    On columnar files the slices are disjoint scans that run side by side and stay within
+    generated code, which is about twice as fast as one wide scan.
     """
-    kept = [quoted(name) for name in keep]
-    packed = union_all(
+    return union_all(
         df.selectExpr(
-            *kept,
+            *map(quoted, keep),
             f"{number * SLICE_WIDTH} AS slice_start",
-            f"CAST(array({_casts(names, sql_type)}) AS array<{sql_type}>) AS slice_values",
+            f"CAST(array({', '.join(part)}) AS array<{sql_type}>) AS slice_values",
         )
-        for number, names in enumerate(slices(columns))
+        for number, part in enumerate(slices(expressions))
     )
+
+
+def unpack_slices(packed: DataFrame) -> DataFrame:
+    """Replace each slice by a row per expression, with its ``position`` and ``value``."""
+    kept = [quoted(name) for name in without(packed.columns, ["slice_start", "slice_values"])]
     unpacked = packed.selectExpr(*kept, "slice_start", "posexplode(slice_values)")
     return unpacked.selectExpr(*kept, "slice_start + pos AS position", "col AS value")
 
 
-def _casts(columns: Sequence[str], sql_type: str) -> str:
-    return ", ".join(f"CAST({quoted(name)} AS {sql_type})" for name in columns)
+def cells(
+    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), sql_type: str = "double"
+) -> DataFrame:
+    """Unpivot to ``(*keep, position, value)``, where ``position`` indexes ``columns``."""
+    casts = [f"CAST({quoted(name)} AS {sql_type})" for name in columns]
+    return unpack_slices(pack_slices(df, casts, keep, sql_type))
 
 
 def column_name(columns: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import named, quoted
-from riskloom.operators.columns import text_columns
+from riskloom.operators.columns import SLICE_WIDTH, text_columns, without
 from riskloom.operators.steps import FittedStep
 
 BROADCAST_BYTES_SETTING = "spark.riskloom.lookup.broadcastBytes"
@@ -84,6 +84,19 @@ def salted_left_join(
     return spread.join(copies, [*keys, "_salt"], "left").drop("_salt", "_salts")
 
 
+def _bundle_bystanders(df: DataFrame, keys: set[str]) -> tuple[DataFrame, list[str]]:
+    """Put a wide table's other columns in one struct; also return SQL that restores all columns.
+
+    Every join copies a wide row field by field, but it copies a struct as one block of memory.
+    """
+    bystanders = without(df.columns, keys)
+    if len(bystanders) <= SLICE_WIDTH:
+        return df, [quoted(name) for name in df.columns]
+    bundle = f"struct({', '.join(map(quoted, bystanders))}) AS _bundle"
+    restored = [quoted(name) if name in keys else f"_bundle.{quoted(name)}" for name in df.columns]
+    return df.selectExpr(*map(quoted, without(df.columns, bystanders)), bundle), restored
+
+
 @dataclass(eq=False)
 class GroupLookup(FittedStep):
     """A step that joins learned per-group figures to rows.
@@ -104,7 +117,7 @@ class GroupLookup(FittedStep):
     def _join_figures(self, df: DataFrame) -> DataFrame:
         """Append the figures of every grouping; they are null for unseen and null keys."""
         limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        result, names = df, list(df.columns)
+        result, outputs = _bundle_bystanders(df, {self.row_key}.union(*self.groupings))
         for number, keys in enumerate(self.groupings):
             figures = self._figures(number)
             lookup = self.groups.where(F.col(GROUPING) == number).select(
@@ -115,5 +128,5 @@ class GroupLookup(FittedStep):
             else:
                 frequent = frequent_keys(df, keys)
                 result = salted_left_join(result, lookup, keys, self.row_key, frequent)
-            names += figures
-        return result.selectExpr(*map(quoted, names))
+            outputs += map(quoted, figures)
+        return result.selectExpr(*outputs)

@@ -10,13 +10,12 @@ from riskloom.errors import DataCheckError
 from riskloom.functions.numbers import SENTINEL, SENTINEL_TEXT, band, percent, rounded_quotient
 from riskloom.functions.sql_text import literal, quoted
 from riskloom.operators.columns import (
-    SLICE_WIDTH,
     column_name,
     numeric_columns,
-    slices,
+    pack_slices,
     small_table,
     text_columns,
-    union_all,
+    unpack_slices,
     with_expressions,
 )
 from riskloom.operators.steps import FittedStep
@@ -30,9 +29,14 @@ BAND_EDGES = [0, 25, 50, 75, 90, 100]
 BAND_NAMES = ["0-25%", "25-50%", "50-75%", "75-90%", "90%+"]
 
 
-def _null_bits(columns: Sequence[str]) -> str:
-    bits = (f"IF({quoted(name)} IS NULL, {1 << at}L, 0L)" for at, name in enumerate(columns))
-    return " | ".join(["0L", *bits])
+def tally_missing(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``missing_counts`` from rows counted by ``column_name`` and ``is_present``, as levels are."""
+    n_missing = F.sum(F.when(F.col("is_present"), 0).otherwise(F.col("n_rows")))
+    return counts.groupBy(*by, "column_name").agg(
+        F.sum("n_rows").alias("n_rows"),
+        n_missing.alias("n_missing"),
+        percent(n_missing, F.sum("n_rows")).alias("missing_pct"),
+    )
 
 
 def missing_counts(
@@ -40,28 +44,16 @@ def missing_counts(
 ) -> DataFrame:
     """``(*by, column_name, n_rows, n_missing, missing_pct)`` for every column, in one scan.
 
-    Columns tend to go missing together, so rows are first counted by their pattern of nulls, one
-    bit per column, and only the distinct patterns are unpivoted.
+    Columns tend to go missing together, so rows are first counted by their pattern of nulls, and
+    only the distinct patterns are unpivoted.
     """
     columns = df.columns if columns is None else columns
-    patterns = union_all(
-        df.selectExpr(
-            *by, f"{number * SLICE_WIDTH} AS slice_start", f"{_null_bits(names)} AS null_bits"
-        )
-        for number, names in enumerate(slices(columns))
-    )
-    n_rows, n_missing = F.sum("count"), F.sum(F.col("count") * F.getbit("null_bits", "bit"))
-    return (
-        patterns.groupBy(*by, "slice_start", "null_bits")
-        .count()
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(SLICE_WIDTH - 1))))
-        .withColumn("position", F.col("slice_start") + F.col("bit"))
-        .where(F.col("position") < len(columns))
-        .groupBy(*by, "position")
-        .agg(n_rows.alias("n_rows"), n_missing.alias("n_missing"))
-        .select(*by, column_name(columns), "n_rows", "n_missing")
-        .withColumn("missing_pct", percent(F.col("n_missing"), F.col("n_rows")))
+    patterns = pack_slices(df, [f"{quoted(name)} IS NOT NULL" for name in columns], by, "boolean")
+    counted = patterns.groupBy(patterns.columns).agg(F.count("*").alias("n_rows"))
+    presence = unpack_slices(counted).select(
+        *by, column_name(columns), F.col("value").alias("is_present"), "n_rows"
     )
+    return tally_missing(presence, by)
 
 
 def missing_over(percentage: float) -> Column:

@@ -5,8 +5,8 @@ operators cut the ordering column into ranges of about equal size, run the windo
 range, and carry in what the earlier ranges contribute from a table with one row per range. The
 cut points become constants of the plan, so a retried task sends every row to the same range.
 
-The input is read three times, so pass a narrow scan or a materialized table. Grouping columns
-must not be null.
+The ordering column is read several times, so pass a scan or a materialized table. Grouping
+columns must not be null.
 """
 
 from collections.abc import Sequence
@@ -15,26 +15,37 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import quoted
+from riskloom.functions.sql_text import literal_array, quoted
 
 _RANGE = "_range"
 _RANGES_PER_PARTITION = 4
+_SAMPLES_PER_RANGE = 100
 _INFINITY = float("inf")
 
 
+def _cut_points(places: DataFrame) -> list[float]:
+    """Values that cut a column into a few ranges per shuffle partition.
+
+    They come from a sample whose size depends on the number of ranges, not of rows. The sample
+    decides only how evenly the work is shared, never a result.
+    """
+    n_rows = places.count()
+    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = min(_RANGES_PER_PARTITION * partitions, n_rows // _SAMPLES_PER_RANGE)
+    if n_ranges < 2:
+        return []
+    fractions = literal_array(at / n_ranges for at in range(1, n_ranges))
+    sample = places.sample(fraction=n_ranges * _SAMPLES_PER_RANGE / n_rows, seed=0)
+    return sample.agg(F.percentile_approx("_place", fractions, 10 * n_ranges)).first()[0] or []
+
+
 def _with_range(df: DataFrame, order_by: str) -> DataFrame:
     """Number ranges of a numeric column in its order. Nulls come first, as they do in a sort."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = _RANGES_PER_PARTITION * partitions
-    fractions = F.expr(f"array({', '.join(f'{at / n_ranges}D' for at in range(1, n_ranges))})")
-    estimate = F.percentile_approx(F.col(order_by).cast("double"), fractions, 10 * n_ranges)
-    cuts = df.agg(estimate).first()[0] or []
-    ranges = Bucketizer(
-        splits=sorted({-_INFINITY, 0.0, *cuts, _INFINITY}), inputCol="_place", outputCol=_RANGE
-    )
-    place = F.coalesce(F.col(order_by).cast("double") + 0.0, F.lit(-_INFINITY))
-    numbered = ranges.transform(df.withColumn("_place", place)).drop("_place")
-    return numbered.withColumn(_RANGE, F.col(_RANGE).cast("int"))
+    unsigned_zero = F.col(order_by).cast("double") + 0.0
+    placed = df.withColumn("_place", F.coalesce(unsigned_zero, F.lit(-_INFINITY)))
+    cuts = sorted({-_INFINITY, 0.0, *_cut_points(placed.select("_place")), _INFINITY})
+    numbered = Bucketizer(splits=cuts, inputCol="_place", outputCol=_RANGE).transform(placed)
+    return numbered.drop("_place").withColumn(_RANGE, F.col(_RANGE).cast("int"))
 
 
 def with_running_total(

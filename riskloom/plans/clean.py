@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 
 from riskloom.operators.columns import DropColumns, family, with_expressions, without
 from riskloom.operators.correlation import Redundancy, find_redundant
-from riskloom.operators.levels import numeric_role_columns
+from riskloom.operators.levels import level_counts, numeric_role_columns
 from riskloom.operators.missing import (
     SPARSE_PERCENT,
     FillSentinel,
     columns_missing_over,
-    missing_counts,
+    tally_missing,
 )
 from riskloom.operators.outliers import CapOutliers, collect_fences, exact_fences
 from riskloom.operators.summaries import number_counts
@@ -45,27 +45,29 @@ class Cleaning(NamedTuple):
         return PipelineModel(list(self)).transform(df)
 
 
+def screen_columns(train: DataFrame, counts: DataFrame) -> tuple[list[str], list[Redundancy]]:
+    """The sparse columns, and a verdict on each other numeric-role column, given level counts."""
+    sparse = columns_missing_over(tally_missing(counts), SPARSE_PERCENT)
+    candidates = numeric_role_columns(counts, without(train.columns, sparse))
+    return sparse, find_redundant(train, candidates)
+
+
 def columns_to_prune(verdicts: Iterable[Redundancy]) -> list[str]:
     """The picked columns that may be dropped."""
     return family((verdict.column_name for verdict in verdicts if verdict.picked), PRUNABLE)
 
 
 def fit_capping(counts: DataFrame) -> CapOutliers:
-    """Learn fences for the columns that may be capped, from materialized ``number_counts``."""
-    cappable = counts.where(~counts.column_name.isin(UNCAPPED))
+    """Learn fences for the columns that may be capped, from materialized level counts."""
+    cappable = counts.where(~counts.is_text & ~counts.column_name.isin(UNCAPPED))
     return CapOutliers(collect_fences(exact_fences(cappable, CAP_TAIL_PERCENT)))
 
 
 def fit_cleaning(train: DataFrame) -> Cleaning:
-    """Learn which columns to drop, and the fences of the others."""
-    sparse = columns_missing_over(missing_counts(train), SPARSE_PERCENT)
-    counts = materialize(number_counts(train, without(train.columns, sparse)))
-    verdicts, capping = concurrently(
-        train.sparkSession,
-        [
-            lambda: find_redundant(train, numeric_role_columns(counts, train.columns)),
-            lambda: fit_capping(counts),
-        ],
+    """Learn which columns to drop and where to cap, in two scans: level counts, correlations."""
+    counts = materialize(level_counts(train, train.columns).drop("level"))
+    (sparse, verdicts), capping = concurrently(
+        train.sparkSession, [lambda: screen_columns(train, counts), lambda: fit_capping(counts)]
     )
     return Cleaning(DropColumns(sparse + columns_to_prune(verdicts)), capping, FillSentinel())
 

@@ -7,14 +7,9 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import outliers
 from riskloom.operators.columns import DropColumns, column_position, numeric_columns, small_table
-from riskloom.operators.correlation import correlations, find_redundant
+from riskloom.operators.correlation import correlations
 from riskloom.operators.levels import NUMERIC, column_roles, numeric_role_columns
-from riskloom.operators.missing import (
-    SPARSE_PERCENT,
-    check_no_nulls,
-    columns_missing_over,
-    missing_counts,
-)
+from riskloom.operators.missing import check_no_nulls, missing_counts
 from riskloom.operators.outliers import CapOutliers, collect_fences, exact_fences, outlier_cells
 from riskloom.operators.sketches import estimate_percentiles
 from riskloom.operators.summaries import aggregate_columns, number_counts
@@ -110,14 +105,8 @@ def prune_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both splits without the columns that repeat earlier ones, and say which those are."""
     train, test = read_both_payments(spark, data_dir)
     joined = joined_splits(train, test)
-    numeric_role, sparse = concurrently(
-        spark,
-        [
-            lambda: numeric_role_columns(train.per_column(number_counts), train.columns),
-            lambda: columns_missing_over(train.per_column(missing_counts), SPARSE_PERCENT),
-        ],
-    )
-    verdicts = find_redundant(joined.train, [name for name in numeric_role if name not in sparse])
+    counts = materialize(train.per_column(number_counts))
+    _, verdicts = clean.screen_columns(joined.train, counts)
     pruning = DropColumns(clean.columns_to_prune(verdicts))
     write_splits(joined.map(pruning.transform), scratch_location(spark, "pruned"))
     return small_table(

@@ -26,6 +26,10 @@ from riskloom.sources.scratch import scratch_location
 from riskloom.splits import Splits
 
 
+def _raw_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread(read_input(spark, data_dir, name), "line_id")
+
+
 def _with_null_fields(df: DataFrame) -> DataFrame:
     return df.select("*", count_nulls(df.columns).alias("null_fields"))
 
@@ -52,20 +56,20 @@ def _ingest_report(lines: DataFrame, schemas: dict, shown: Sequence[str]) -> Dat
 def ingest_transaction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw payment lines into typed tables, and say what became of each line."""
     shown = [LABEL, TIME, AMOUNT, PRODUCT, "card1", "addr1", "p_emaildomain", "v321"]
-    lines = read_input(spark, data_dir, "transaction_csv")
+    lines = _raw_lines(spark, data_dir, "transaction_csv")
     return _ingest_report(lines, TRANSACTION_SCHEMAS, shown)
 
 
 def ingest_identity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw identity lines into typed tables, and say what became of each line."""
-    lines = read_input(spark, data_dir, "identity_csv")
+    lines = _raw_lines(spark, data_dir, "identity_csv")
     return _ingest_report(lines, IDENTITY_SCHEMAS, ["id_01", "id_02", "id_31", *DEVICE_COLUMNS])
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and types of the columns in the raw payment and identity files."""
     return union_all(
-        infer_columns(read_input(spark, data_dir, name)).select(
+        infer_columns(_raw_lines(spark, data_dir, name)).select(
             F.lit(name).alias("source_table"), "*"
         )
         for name in ("transaction_csv", "identity_csv")

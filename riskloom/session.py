@@ -9,10 +9,21 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Plans over hundreds of columns are costly to describe and to compile. With these settings equal
+# column slices share one generated class, and classes are kept from one job to the next. Results
+# do not depend on them.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Get or start a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("riskloom").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("riskloom").config(map=SESSION_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=settings or {}).getOrCreate()

@@ -14,6 +14,10 @@ from riskloom.splits import SPLIT_NAMES, Splits
 TRANSACTION_SCHEMAS = {"train": TRAIN_TRANSACTION, "test": TEST_TRANSACTION}
 IDENTITY_SCHEMAS = {"train": IDENTITY, "test": IDENTITY}
 
+# Compressed input that is worth a task of its own, and the most that one task usually reads.
+_MIN_TASK_BYTES = 384 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def normalize_names(names: Sequence[str]) -> list[str]:
     """Give headers one spelling, and fail if two of them end up the same.
@@ -53,13 +57,15 @@ def read_transaction_splits(spark: SparkSession, data_dir: str, *columns: str) -
 
 
 def spread(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Give every core a share of a table that was read in fewer pieces than there are cores.
+    """Give several cores a share of a stored table that is too small to be read by many tasks.
 
     Writing or parsing hundreds of columns costs several times more than shuffling them. Large
-    tables have enough pieces already and pass through untouched.
+    tables have enough row groups already and pass through untouched.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if df.select(key).rdd.getNumPartitions() < cores else df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return df.repartition(tasks, key) if tasks > 1 + size // _ROW_GROUP_BYTES else df
 
 
 class Payments(NamedTuple):
