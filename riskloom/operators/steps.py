@@ -1,18 +1,17 @@
 """The base class of steps that learn from one table and can then be applied to any other."""
 
+import json
 from dataclasses import dataclass, fields
 
 from pyspark.ml import Transformer
-from pyspark.ml.util import (
-    DefaultParamsReader,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
+from riskloom.sources import files
+
+# Where Spark ML looks for the line of JSON that names a saved stage's class.
+_METADATA = "metadata/part-00000"
+
 
 @dataclass(eq=False)
 class FittedStep(Transformer, MLReadable, MLWritable):
@@ -39,7 +38,8 @@ class _StepWriter(MLWriter):
         self.step = step
 
     def saveImpl(self, path: str) -> None:
-        state = {"values": {}, "tables": [], "steps": []}
+        class_name = f"{self.step.__module__}.{type(self.step).__name__}"
+        state = {"class": class_name, "values": {}, "tables": [], "steps": []}
         for field in fields(self.step):
             value = getattr(self.step, field.name)
             if isinstance(value, DataFrame):
@@ -50,7 +50,7 @@ class _StepWriter(MLWriter):
                 state["steps"].append(field.name)
             else:
                 state["values"][field.name] = value
-        DefaultParamsWriter.saveMetadata(self.step, path, self.sparkSession, extraMetadata=state)
+        files.create_text(self.sparkSession, f"{path}/{_METADATA}", json.dumps(state))
 
 
 class _StepReader(MLReader):
@@ -60,7 +60,7 @@ class _StepReader(MLReader):
 
     def load(self, path: str) -> FittedStep:
         spark = self.sparkSession
-        state = DefaultParamsReader.loadMetadata(path, spark)
+        state = json.loads(files.read_text(spark, f"{path}/{_METADATA}"))
         tables = {name: spark.read.parquet(f"{path}/{name}") for name in state["tables"]}
         steps = {
             name: DefaultParamsReader.loadParamsInstance(f"{path}/{name}", spark)

@@ -10,7 +10,7 @@ from riskloom.operators.versions import latest_versions
 from riskloom.plans.prepare import with_day_and_hour
 from riskloom.plans.scorer import uses_previous_row
 from riskloom.schema import AMOUNT, DELIVERY, KEY, RECEIVED
-from riskloom.sources.scratch import materialize_columnar
+from riskloom.sources.scratch import materialize, materialize_columnar
 from riskloom.streaming.tables import LiveTable
 
 
@@ -44,12 +44,13 @@ def start_scoring(
         raise ValueError("a stream has no previous row; fit the scorer with with_gap=False")
     identity = latest_versions(identity_feed, [KEY], DELIVERY).drop(DELIVERY, RECEIVED)
     identity = materialize_columnar(identity)
-    return LiveTable(location).follow(
-        deliveries.dropDuplicates([DELIVERY]),
-        "append",
-        lambda batch, _batch_id: score_deliveries(scorer, batch, identity),
-        interval,
-    )
+
+    def score_batch(batch: DataFrame, _batch_id: int) -> DataFrame:
+        # The scorer reads its rows twice, and the stream's state may be updated only once.
+        return score_deliveries(scorer, materialize(batch), identity)
+
+    new_deliveries = deliveries.dropDuplicates([DELIVERY])
+    return LiveTable(location).follow(new_deliveries, "append", score_batch, interval)
 
 
 def read_stream_scores(spark: SparkSession, location: str) -> DataFrame:
