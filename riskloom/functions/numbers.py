@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import array_of, quoted
+from riskloom.functions.sql_text import double_array
 
 # What stands in for a missing value once nulls are filled, as a number and as text.
 SENTINEL = -9999
@@ -67,5 +67,5 @@ def guarded_ratio(dividend: Column, divisor: Column) -> Column:
 
 def euclidean_length(columns: Iterable[str]) -> Column:
     """The square root of a row's sum of squares over the columns."""
-    values = array_of(map(quoted, columns))
+    values = double_array(columns)
     return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))

@@ -38,6 +38,11 @@ def literal_array(values: Iterable[str | float]) -> Column:
     return array_of(map(literal, values))
 
 
+def double_array(columns: Iterable[str]) -> Column:
+    """A row's values in the columns, as one array of doubles."""
+    return array_of(f"CAST({quoted(name)} AS double)" for name in columns).cast("array<double>")
+
+
 def count_true(conditions: Iterable[str]) -> Column:
     """How many of the SQL conditions hold in a row. None of them may be null."""
     return F.size(F.array_remove(array_of(["false", *conditions]), False))

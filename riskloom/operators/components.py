@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import literal, quoted
+from riskloom.functions.sql_text import double_array, literal, quoted
 from riskloom.operators.columns import small_table, with_expressions, without
-from riskloom.operators.correlation import as_double_array, pair_moments
+from riskloom.operators.correlation import pair_moments
 from riskloom.operators.steps import FittedStep
 from riskloom.operators.summaries import aggregate_columns
 
@@ -133,7 +133,7 @@ class PrincipalComponents(FittedStep):
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * weights.shape[1]
             return pa.ListArray.from_arrays(offsets, components.ravel())
 
-        return project(as_double_array(self.columns))
+        return project(double_array(self.columns))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         others = map(quoted, without(dataset.columns, self.columns))

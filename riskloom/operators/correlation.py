@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import array_of, literal_array, quoted
+from riskloom.functions.sql_text import double_array, literal_array
 
 # Two columns whose absolute correlation is above this repeat each other.
 CORRELATION_THRESHOLD = 0.85
@@ -22,15 +22,11 @@ CORRELATION_THRESHOLD = 0.85
 _MOMENTS = "a int, b int, n double, mean_a double, mean_b double, aa double, bb double, ab double"
 
 
-def as_double_array(columns: Sequence[str]) -> Column:
-    """The columns as one array, which reaches Python as a single contiguous buffer."""
-    return array_of(f"CAST({quoted(name)} AS double)" for name in columns).cast("array<double>")
-
-
 def _task_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The function that reduces one task's rows. It is a closure, so it ships with the job."""
 
     def of_pair(x, y):
+        """The six moments of two columns, computed directly on their shared rows."""
         both = ~np.isnan(x) & ~np.isnan(y)
         x, y = x[both], y[both]
         mean_x, mean_y = x[0] + (x - x[0]).mean(), y[0] + (y - y[0]).mean()
@@ -38,6 +34,7 @@ def _task_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         return len(x), mean_x, mean_y, x @ x, y @ y, x @ y
 
     def of_batch(values, a, b):
+        """The six moments of all pairs. With nulls as zeros, products sum over shared rows."""
         present = ~np.isnan(values)
         middle = np.sort(values, axis=0)[present.sum(axis=0) // 2, np.arange(width)]
         centre = np.nan_to_num(middle)
@@ -55,6 +52,7 @@ def _task_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         return moments
 
     def merge(total, part):
+        """Fold one batch into the running moments (Chan, Golub and LeVeque, 1979)."""
         share = part[0] / np.maximum(total[0] + part[0], 1)
         step = part[1:3] - total[1:3]
         total[3:] += part[3:] + step[[0, 1, 0]] * step[[0, 1, 1]] * total[0] * share
@@ -79,7 +77,7 @@ def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``n`` counts those rows, ``mean_a`` is the first column's mean on them, and ``aa``, ``bb`` and
     ``ab`` are the sums of squares and products around the means.
     """
-    rows = df.select(as_double_array(columns).alias("values"))
+    rows = df.select(double_array(columns).alias("values"))
     per_task = rows.mapInArrow(_task_moments(len(columns)), _MOMENTS)
     n, pair = F.col("n"), Window.partitionBy("a", "b")
     # Measuring each task's means from those of the largest task avoids subtracting large sums.

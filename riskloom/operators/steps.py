@@ -46,7 +46,7 @@ class _StepWriter(MLWriter):
                 value.write.parquet(f"{path}/{field.name}")
                 state["tables"].append(field.name)
             elif isinstance(value, FittedStep):
-                value.save(f"{path}/{field.name}")
+                value.write().session(self.sparkSession).save(f"{path}/{field.name}")
                 state["steps"].append(field.name)
             else:
                 state["values"][field.name] = value

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,3 +17,20 @@ def latest_versions(df: DataFrame, keys: Sequence[str], sequence: str) -> DataFr
     """
     row = F.expr(f"struct({', '.join(map(quoted, df.columns))})")
     return df.groupBy(*keys).agg(F.max_by(row, sequence).alias("_latest")).select("_latest.*")
+
+
+def thin_versions(df: DataFrame, key: str, sequence: str) -> DataFrame:
+    """Drop rows that a nearby row of the same key repeats or supersedes, without a shuffle.
+
+    Stateful stream operators have no partial aggregation, so a key that floods a feed would
+    reach one task in full. This leaves one row per key and Arrow batch, and the operator that
+    follows settles the rest. Key and sequence must be integers that are never null.
+    """
+
+    def keep_latest(batches):
+        for batch in batches:
+            newest_first = np.argsort(batch[sequence].to_numpy())[::-1]
+            _, first_of_key = np.unique(batch[key].to_numpy()[newest_first], return_index=True)
+            yield batch.take(newest_first[first_of_key])
+
+    return df.mapInArrow(keep_latest, df.schema)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import SchemaError
-from riskloom.functions.sql_text import array_of, count_true, quoted
+from riskloom.functions.sql_text import array_of, count_true, double_array, quoted
 from riskloom.models.training import FEATURES, feature_names
 from riskloom.operators import encoding
 from riskloom.operators.columns import small_table, text_columns
-from riskloom.operators.correlation import as_double_array
 from riskloom.operators.encoding import Frequencies, OneHot, frequency_name
 from riskloom.operators.missing import fill_sentinel
 from riskloom.operators.summaries import aggregate_columns
@@ -86,7 +85,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     names = feature_names(encoded.tables.train)
     if feature_names(encoded.tables.test) != names:
         raise SchemaError("train and test have different features")
-    vector = as_double_array(names).alias(FEATURES)
+    vector = double_array(names).alias(FEATURES)
     matrices = encoded.tables.map(lambda table: table.select("*", vector).drop(*names))
     means = (
         write_splits(matrices, scratch_location(spark, "matrices"))

@@ -1,7 +1,7 @@
 """Starting a Spark session, and submitting independent jobs to it side by side."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,6 +40,7 @@ def concurrently(
     pool = ThreadPoolExecutor(at_once)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in futures]
+        results = {future: future.result() for future in as_completed(futures)}
+        return [results[future] for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -20,10 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder that goes when Python exits. On a
     cluster the setting is required, since no other folder is known to be shared.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(context.master)
+        current = context.getCheckpointDir() or ""
+        if configured and not current.startswith(f"{files.qualified(spark, configured)}/"):
+            context.setCheckpointDir(configured)
+        elif not current:
+            folder = _local_folder(context.master)
             context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 

@@ -5,6 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskloom.operators.versions import thin_versions
+from riskloom.schema import DELIVERY
+
 DEFAULT_FILES_PER_BATCH = 200
 
 _MAX_ROWS_PER_FILE = 500_000
@@ -21,6 +24,14 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def without_repeats(deliveries: DataFrame) -> DataFrame:
+    """Let each ``delivery_id`` of a stream through once.
+
+    No delivery is too late, so there is no watermark and the ids seen stay in the state.
+    """
+    return thin_versions(deliveries, DELIVERY, DELIVERY).dropDuplicates([DELIVERY])
+
+
 def replay(feed: DataFrame, folder: str, n_batches: int = 3) -> DataFrame:
     """Stream a stored feed, as for a backfill: in ``n_batches``, or more if it is large.
 

@@ -13,6 +13,7 @@ from riskloom.operators.columns import columns_of_type
 from riskloom.operators.versions import latest_versions
 from riskloom.schema import DELIVERY, MAIL_COLUMNS, PRODUCT, TIME
 from riskloom.sources.scratch import materialize_columnar
+from riskloom.streaming.feeds import without_repeats
 from riskloom.streaming.tables import LiveTable
 
 WATCHED_COLUMNS = (PRODUCT, "card4", "card6", *MAIL_COLUMNS)
@@ -46,17 +47,13 @@ def start_level_counts(
     columns: Sequence[str] = WATCHED_COLUMNS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Count deliveries per payment day and level, each ``delivery_id`` once.
-
-    No delivery is too late, so there is no watermark and the ids seen stay in the state.
-    """
+    """Count deliveries per payment day and level, each ``delivery_id`` once."""
     share = (F.count("*") / train.count()).alias("train_share")
     shares = materialize_columnar(
         train.select(each_level(train, columns)).groupBy(*_LEVEL).agg(share)
     )
     counts = (
-        deliveries.select(DELIVERY, TIME, *columns)
-        .dropDuplicates([DELIVERY])
+        without_repeats(deliveries.select(DELIVERY, TIME, *columns))
         .select(elapsed_day(F.col(TIME)).alias("elapsed_day"), each_level(deliveries, columns))
         .groupBy(*_DAY_LEVEL)
         .agg(F.count("*").alias("n_deliveries"))

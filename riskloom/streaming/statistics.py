@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from riskloom.operators.versions import thin_versions
 from riskloom.schema import AMOUNT, CARD_COLUMNS, DELIVERY, KEY, MAIL_COLUMNS
 from riskloom.streaming.levels import each_level
 from riskloom.streaming.tables import LiveTable
@@ -34,8 +35,9 @@ def _signed_versions(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame
             changes = [(newest[1], 1)] + ([(previous[1], -1)] if previous else [])
             yield pd.DataFrame(changes, columns=["version", "sign"])
 
+    versions = deliveries.select(KEY, DELIVERY, F.to_json(F.struct(*columns)).alias("version"))
     changes = (
-        deliveries.select(KEY, DELIVERY, F.to_json(F.struct(*columns)).alias("version"))
+        thin_versions(versions, KEY, DELIVERY)
         .groupBy(KEY)
         .applyInPandasWithState(
             replace_current,

@@ -12,7 +12,7 @@ from riskloom.operators.columns import small_table
 from riskloom.plans.ingest import REQUIRED_COLUMNS, ingest
 from riskloom.queries import loading
 from riskloom.sources.csv_lines import infer_columns, read_lines
-from riskloom.sources.csv_tables import publish_csv
+from riskloom.sources.csv_tables import publish_csv, read_csv, write_csv
 from riskloom.sources.inputs import IDENTITY_SCHEMAS, TRANSACTION_SCHEMAS, normalize_names
 from riskloom.sources.outputs import read_table
 from tests.awkward import AWKWARD_TEXT
@@ -180,3 +180,10 @@ def test_csv_round_trip_changes_no_value(spark, tmp_path):
     rows = [(2**63 - 1 - at, text, doubles[at % 4]) for at, text in enumerate(texts)]
     table = small_table(spark, rows, "id bigint, text string, number double")
     assert sorted(publish_csv(table, str(tmp_path)).collect(), reverse=True) == rows
+
+
+def test_reading_csv_with_columns_in_another_order_fails(spark, tmp_path):
+    table = spark.range(2).selectExpr("id AS a", "id AS b")
+    write_csv(table, str(tmp_path / "table"))
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_csv(spark, str(tmp_path / "table"), table.select("b", "a").schema).count()

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from riskloom.operators.versions import thin_versions
 from riskloom.queries import streams_sql
 from riskloom.schema import IDENTITY_FEED, TRANSACTION_FEED
 from riskloom.sources.inputs import read_transactions
@@ -78,3 +79,10 @@ def test_snapshots_replace_earlier_batches_for_readers(spark, tmp_path):
     assert table.read(spark).collect() == [(1111,)]
     batches = {path.split("/")[-3] for path in table.read(spark).inputFiles()}
     assert batches == {f"{2:012d}-snapshot", f"{3:012d}-changes"}
+
+
+def test_a_flooding_key_is_thinned_before_any_shuffle(spark):
+    feed = spark.range(0, 9000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS sequence")
+    thinned = thin_versions(feed, "key", "sequence")
+    assert thinned.where("key = -1").collect() == [(-1, 2997), (-1, 5997), (-1, 8997)]
+    assert thinned.where("key = sequence").count() == 6000
