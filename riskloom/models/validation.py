@@ -37,7 +37,7 @@ SELECTION_FOLDS = 3
 EVALUATION_FOLDS = 5
 
 PARALLEL_FITS_SETTING = "spark.riskloom.parallelFits"
-DEFAULT_PARALLEL_FITS = 12
+DEFAULT_PARALLEL_FITS = 8
 
 
 def out_of_fold_scores(

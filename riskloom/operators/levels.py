@@ -77,21 +77,30 @@ def _counts_of_type(
     )
 
 
-def role(is_text: Column, n_distinct: Column) -> Column:
+def role(
+    is_text: Column,
+    n_distinct: Column,
+    min_numeric_levels: int = MIN_NUMERIC_LEVELS,
+    max_category_levels: int = MAX_CATEGORY_LEVELS,
+) -> Column:
     """What a column is good for, judged by its type and its number of levels."""
     return (
-        F.when(is_text & (n_distinct > MAX_CATEGORY_LEVELS), HIGH_CARDINALITY)
+        F.when(is_text & (n_distinct > max_category_levels), HIGH_CARDINALITY)
         .when(is_text, CATEGORICAL)
-        .when(n_distinct < MIN_NUMERIC_LEVELS, NUMERIC_CATEGORICAL)
+        .when(n_distinct < min_numeric_levels, NUMERIC_CATEGORICAL)
         .otherwise(NUMERIC)
     )
 
 
-def column_roles(counts: DataFrame, *extra: Column) -> DataFrame:
-    """``(column_name, n_distinct, role)`` from level counts, with any ``extra`` aggregates."""
+def column_roles(counts: DataFrame, *extra: Column, **thresholds: int) -> DataFrame:
+    """``(column_name, n_distinct, role)`` from level counts, with any ``extra`` aggregates.
+
+    ``thresholds`` replace those of ``role``.
+    """
     n_distinct = F.count_if("is_present")
+    its_role = role(F.bool_or("is_text"), n_distinct, **thresholds)
     return counts.groupBy("column_name").agg(
-        n_distinct.alias("n_distinct"), role(F.bool_or("is_text"), n_distinct).alias("role"), *extra
+        n_distinct.alias("n_distinct"), its_role.alias("role"), *extra
     )
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
 
+from riskloom.errors import DataCheckError
 from riskloom.functions.sql_text import array_of, quoted
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, materialize_columnar
 
 # The ways in which raw files write a missing value.
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
@@ -177,3 +178,16 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         F.coalesce("n_values", F.lit(0)).alias("n_values"),
         F.coalesce(F.col("n_records") - F.col("n_values"), F.lit(0)).alias("n_missing"),
     )
+
+
+def read_with_inferred_types(spark: SparkSession, location: str) -> DataFrame:
+    """Read CSV files that come without a schema, and fail on a line that does not fit."""
+    lines = read_lines(spark, location, "all")
+    columns = infer_columns(lines.where(is_header() | is_record())).orderBy("column_position")
+    definitions = (f"{quoted(row.column_name)} {row.inferred_type}" for row in columns.collect())
+    schema = StructType.fromDDL(", ".join(definitions))
+    parsed = materialize_columnar(parse_records(lines.where(is_record()), schema))
+    if misfit := parsed.where(~F.col("fits_schema")).select("line_id").first():
+        line = lines.where(F.col("line_id") == misfit.line_id).first()
+        raise DataCheckError(f"line {line.line_no} of {line.file_name} is malformed")
+    return parsed.drop("line_id", "fits_schema")

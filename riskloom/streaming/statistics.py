@@ -20,7 +20,8 @@ from riskloom.streaming.tables import LiveTable
 
 KEY_COLUMNS = (*CARD_COLUMNS, *MAIL_COLUMNS)
 
-# Amounts are summed as decimals, so that taking one out again leaves no trace.
+# Amounts are summed as decimals, so that taking one out again leaves no trace. This type holds
+# totals below 1e23.
 _EXACT = "decimal(38, 15)"
 
 

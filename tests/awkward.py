@@ -21,9 +21,9 @@ AWKWARD_TEXT = [
     "two\nlines",
     "two\r\nlines\r",
     "\tled by a tab",
-    "　wide gap",
+    "\u3000wide\xa0gap",
     "#hash",
-    "ｚ",
+    "\uff5a",
     "\U0001f98a fox",
 ]
 
@@ -33,7 +33,7 @@ SCATTERED = {
     "transaction_amt": [0.0, -5.5, 110.0, 12_345_678.125],
     "product_cd": ["c", "C "],
     "card1": [0, None, -9999, 90_000_000],
-    "card4": ["Quillon", "QUILLON", "it's `odd`.", "-9999", "ｚ", "\U0001f98a"],
+    "card4": ["Quillon", "QUILLON", "it's `odd`.", "-9999", "\uff5a", "\U0001f98a"],
     "addr1": [264.0, 264.5, -9999.0, 12_000_000.0],
     "addr2": [None, 0.0005],
     "p_emaildomain": [".example", "nodot", "", "-9999", "Postwren.example", "postwren.example "],

@@ -58,9 +58,8 @@ def capped(table):
 
 
 def filled(table):
-    return pd.DataFrame(
-        {name: cells.fillna("-9999" if cells.dtype == object else -9999) for name, cells in table.items()}
-    )
+    texts = dict.fromkeys(table.select_dtypes(object), "-9999")
+    return table.fillna(texts).fillna(-9999).copy()
 
 
 def standardized(train, table):
@@ -81,6 +80,7 @@ def derived_features(table):
     for row in rows:
         for key in AMOUNT_KEYS:
             amounts[key, row[key]].append(row["transaction_amt"])
+    means = {group: fmean(values) for group, values in amounts.items()}
     devices = Counter((row["device_type"], row["device_info"]) for row in rows)
     card_mails = Counter((row["card1"], row["p_emaildomain"]) for row in rows)
     networks = list(dict.fromkeys(row["card4"] for row in rows))
@@ -92,7 +92,7 @@ def derived_features(table):
         yield "new_is_weekend", int(row["day"] >= 6)
         for key in AMOUNT_KEYS:
             yield f"new_{key}_transaction_count", len(amounts[key, row[key]])
-            yield f"new_{key}_transaction_mean", fmean(amounts[key, row[key]])
+            yield f"new_{key}_transaction_mean", means[key, row[key]]
         yield "new_is_fraud_high_product_cd", int(row["product_cd"] in set("CHR"))
         yield "new_transaction_amt_card1_ratio", amount / (card + 1e-5)
         yield "new_transaction_amt_card4_ratio", amount / (networks.index(row["card4"]) + 1e-5)

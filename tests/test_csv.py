@@ -7,11 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql.types import StructType
 
-from riskloom.errors import SchemaError
+from riskloom.errors import DataCheckError, SchemaError
 from riskloom.operators.columns import small_table
 from riskloom.plans.ingest import REQUIRED_COLUMNS, ingest
 from riskloom.queries import loading
-from riskloom.sources.csv_lines import infer_columns, read_lines
+from riskloom.sources.csv_lines import infer_columns, read_lines, read_with_inferred_types
 from riskloom.sources.csv_tables import publish_csv, read_csv, write_csv
 from riskloom.sources.inputs import IDENTITY_SCHEMAS, TRANSACTION_SCHEMAS, normalize_names
 from riskloom.sources.outputs import read_table
@@ -143,7 +143,18 @@ def test_inferred_types_are_the_narrowest_that_fit(spark):
         (5, "padded", "string", 2, 0),
         (6, "blank", "double", 0, 2),
     ]
-    assert infer_columns(as_lines(spark, "only")).collect() == [("train", 1, "only", "double", 0, 0)]
+    header_only = infer_columns(as_lines(spark, "only"))
+    assert header_only.collect() == [("train", 1, "only", "double", 0, 0)]
+
+
+def test_files_without_a_schema_are_read_with_inferred_types(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,id-01,a.note\r\n1,NA,"x,y"\r\n\r\n2,7,None\r\n')
+    table = read_with_inferred_types(spark, str(tmp_path))
+    assert table.dtypes == [("id", "bigint"), ("id-01", "double"), ("a.note", "string")]
+    assert sorted(table.collect()) == [(1, None, "x,y"), (2, 7.0, None)]
+    (tmp_path / "b.csv").write_text("id,id-01,a.note\n3,1\n")
+    with pytest.raises(DataCheckError, match="line 2 of .*b.csv"):
+        read_with_inferred_types(spark, str(tmp_path))
 
 
 def test_inferred_schema_of_the_raw_files(spark, small_dir):
@@ -175,7 +186,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
 
 
 def test_csv_round_trip_changes_no_value(spark, tmp_path):
-    texts = [None, *AWKWARD_TEXT, "\r", "\n", "nul\x00byte", "﻿mark", "long " * 5000]
+    texts = [None, *AWKWARD_TEXT, "\r", "\n", "nul\x00byte", "\ufeffmark", "long " * 5000]
     doubles = [None, 0.1 + 0.2, 5e-324, -1.7976931348623157e308]
     rows = [(2**63 - 1 - at, text, doubles[at % 4]) for at, text in enumerate(texts)]
     table = small_table(spark, rows, "id bigint, text string, number double")

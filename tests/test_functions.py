@@ -64,7 +64,7 @@ def test_mail_provider_is_the_text_before_the_first_dot(spark):
 
 
 def test_device_family_splits_on_any_white_space(spark):
-    devices = [" Pomo X", "Pomo X", "　Pomo X", "Pomo\x85X", " \t", "", "-9999", None]
+    devices = [" Pomo X", "Pomo\xa0X", "\u3000Pomo\u2028X", "Pomo\x85X", " \t", "", "-9999", None]
     assert evaluate(spark, text.device_family, devices) == ["Pomo"] * 4 + ["Unknown"] * 4
 
 

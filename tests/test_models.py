@@ -27,7 +27,8 @@ def planted(spark):
         "nullif(pmod(hash(id, 3), 7), 0) AS gappy",
         "false AS `never.set`",
     )
-    return features.selectExpr("*", "int(a > 60 AND b > 0.6 OR transaction_id % 199 = 0) AS is_fraud")
+    is_fraud = F.expr("a > 60 AND b > 0.6 OR transaction_id % 199 = 0")
+    return features.withColumn("is_fraud", is_fraud.cast("int"))
 
 
 @pytest.fixture(scope="module")
@@ -98,8 +99,8 @@ def test_candidates_are_distinct_repeatable_points_of_the_grid():
     candidates = validation.draw_candidates(seed=1)
     assert candidates == validation.draw_candidates(seed=1) != validation.draw_candidates(seed=2)
     assert len(set(candidates)) == 20
-    for candidate in [*candidates, modelling.TUNED_BOOSTING]:
-        assert all(getattr(candidate, name) in grid for name, grid in validation.SEARCH_GRID.items())
+    for name, grid in validation.SEARCH_GRID.items():
+        assert all(getattr(each, name) in grid for each in [*candidates, modelling.TUNED_BOOSTING])
 
 
 def test_leaf_limited_trees_cannot_exceed_31_leaves():
@@ -110,8 +111,8 @@ def test_leaf_limited_trees_cannot_exceed_31_leaves():
 
 def test_each_compared_model_is_judged_by_its_own_scores(holdout, tmp_path):
     reports = compare_on_holdout(holdout, {"stump": STUMP, "deeper": QUICK}, str(tmp_path))
-    metrics = reports["metrics"].toPandas().set_index(["model_name", "subset"])
-    assert metrics.hard_label_auc["deeper", "valid"] > 0.9 > metrics.hard_label_auc["stump", "valid"]
+    aucs = reports["metrics"].toPandas().set_index(["model_name", "subset"]).hard_label_auc
+    assert aucs["deeper", "valid"] > 0.9 > aucs["stump", "valid"]
     assert "max_depth=1" in dict(reports["settings"].collect())["stump"]
     assert reports["classes"].count() == 20
 
@@ -135,6 +136,15 @@ def test_tuning_picks_the_best_candidate_and_publishes_reports(spark, planted, t
     assert headers == {"TransactionID,isFraud"}
 
 
+def test_the_search_query_lists_each_candidate_with_its_fold_aucs(spark, holdout, monkeypatch):
+    monkeypatch.setattr(modelling, "_holdout", lambda spark, data_dir: holdout)
+    monkeypatch.setattr(validation, "draw_candidates", lambda seed: [QUICK, STUMP])
+    best, other = modelling.random_search(spark, "unused").orderBy("candidate_no").collect()
+    assert best[:7] == (1, 900, 3, 3, 0.3, 1.0, 1.0)
+    assert best.mean_auc == pytest.approx(np.mean(best[7:10]))
+    assert (best.is_best, other.is_best) == (True, False)
+
+
 def test_the_forest_detects_held_out_fraud_in_payments(spark, small_dir):
     scores = modelling.random_forest(spark, small_dir).toPandas()
     valid = scores[scores.subset == "valid"]

@@ -66,4 +66,5 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_dir, reloaded, tmp_pa
         return latest.drop("delivery_id", "received_dt")
 
     batch = scoring.score_payments(reloaded, Payments(*map(current, feeds)), str(tmp_path / "file"))
-    assert_same_rows(current(streamed).select(batch.columns).toArrow(), batch.toArrow(), tolerance=0)
+    latest_scores = current(streamed).select(batch.columns)
+    assert_same_rows(latest_scores.toArrow(), batch.toArrow(), tolerance=0)

@@ -76,7 +76,8 @@ def test_encoded_tables_and_their_summary(spark, awkward_dir, stages_dir, in_sta
         numbers = before[split].select_dtypes("number")
         pd.testing.assert_frame_equal(after.iloc[:, : numbers.shape[1]], numbers)
         expected = brute_force.encoded_columns(before["train"], before[split])
-        for stored, (*names, values) in zip(after.columns[numbers.shape[1] :], expected, strict=True):
+        new_columns = after.columns[numbers.shape[1] :]
+        for stored, (*names, values) in zip(new_columns, expected, strict=True):
             assert list(after[stored]) == values
             rows.append((split, *names, np.mean(values)))
     assert_same_rows(summary.toArrow(), pd.DataFrame(rows, columns=summary.columns))
