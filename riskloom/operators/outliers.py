@@ -29,14 +29,14 @@ def fence_columns(tail_percent: int) -> list[Column]:
     return [(low - reach).alias("low_fence"), (high + reach).alias("high_fence")]
 
 
-def is_below(value: Column) -> Column:
+def is_below(value: Column, tolerance: float = FENCE_TOLERANCE) -> Column:
     """Whether a value is under the row's ``low_fence``."""
-    return value < F.col("low_fence") - FENCE_TOLERANCE * F.abs("low_fence")
+    return value < F.col("low_fence") - tolerance * F.abs("low_fence")
 
 
-def is_above(value: Column) -> Column:
+def is_above(value: Column, tolerance: float = FENCE_TOLERANCE) -> Column:
     """Whether a value is over the row's ``high_fence``."""
-    return value > F.col("high_fence") + FENCE_TOLERANCE * F.abs("high_fence")
+    return value > F.col("high_fence") + tolerance * F.abs("high_fence")
 
 
 def with_fences(summary: DataFrame, tail_percent: int) -> DataFrame:
@@ -86,7 +86,11 @@ def with_outlier_share(fences: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def outlier_cells(
-    df: DataFrame, columns: Sequence[str], fences: Fences, keep: Sequence[str] = ()
+    df: DataFrame,
+    columns: Sequence[str],
+    fences: Fences,
+    keep: Sequence[str] = (),
+    tolerance: float = FENCE_TOLERANCE,
 ) -> DataFrame:
     """``(*keep, column_name, cell_value, side, fence)`` for each value outside its fences."""
     fenced = [name for name in columns if name in fences]
@@ -98,7 +102,7 @@ def outlier_cells(
     return (
         cells(df, fenced, keep)
         .withColumns({"low_fence": lows[position], "high_fence": highs[position]})
-        .where(is_below(value) | is_above(value))
+        .where(is_below(value, tolerance) | is_above(value, tolerance))
         .select(
             *keep,
             column_name(fenced),
@@ -109,9 +113,11 @@ def outlier_cells(
     )
 
 
-def count_outliers(df: DataFrame, columns: Sequence[str], fences: Fences) -> DataFrame:
+def count_outliers(
+    df: DataFrame, columns: Sequence[str], fences: Fences, tolerance: float = FENCE_TOLERANCE
+) -> DataFrame:
     """``(column_name, n_outliers)`` for the columns that have any."""
-    outliers = outlier_cells(df, columns, fences)
+    outliers = outlier_cells(df, columns, fences, tolerance=tolerance)
     return outliers.groupBy("column_name").agg(F.count("*").alias("n_outliers"))
 
 
@@ -131,6 +137,7 @@ class CapOutliers(FittedStep):
     """
 
     fences: dict[str, list[float]]
+    tolerance: float = FENCE_TOLERANCE
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         fenced = [name for name in dataset.columns if name in self.fences]
@@ -138,7 +145,7 @@ class CapOutliers(FittedStep):
 
     def _capped(self, name: str) -> str:
         value, (low, high) = quoted(name), self.fences[name]
-        lowest, highest = low - FENCE_TOLERANCE * abs(low), high + FENCE_TOLERANCE * abs(high)
+        lowest, highest = low - self.tolerance * abs(low), high + self.tolerance * abs(high)
         return (
             f"IF({value} < {literal(lowest)}, {literal(low)}, "
             f"IF({value} > {literal(highest)}, {literal(high)}, {value}))"

@@ -24,6 +24,8 @@ QUARANTINE = "quarantine"
 # A record is useless without these, where its schema has them.
 REQUIRED_COLUMNS = [KEY, LABEL, TIME, AMOUNT, PRODUCT]
 
+_LINE = ["line_id", SPLIT]
+
 
 class Ingested(NamedTuple):
     """The typed table of each split, the quarantined lines, and every record's status."""
@@ -67,8 +69,8 @@ def record_statuses(records: DataFrame, schemas: Mapping[str, StructType]) -> Da
     status = (
         F.when(F.col(KEY).isNull(), MALFORMED).when(F.col("is_first"), LOADED).otherwise(REPEAT)
     )
-    marked = keys.join(firsts.select("line_id", F.lit(True).alias("is_first")), "line_id", "left")
-    return marked.select("line_id", SPLIT, status.alias("status"), KEY)
+    marked = keys.join(firsts.select(*_LINE, F.lit(True).alias("is_first")), _LINE, "left")
+    return marked.select(*_LINE, status.alias("status"), KEY)
 
 
 def sort_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> Ingested:
@@ -79,14 +81,14 @@ def sort_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> Ingested:
     check_headers(lines, schemas)
     records = lines.where(is_record())
     statuses = materialize(record_statuses(records, schemas))
-    rejected = materialize_columnar(statuses.where(F.col("status") != LOADED).drop(SPLIT, KEY))
-    accepted = records.join(rejected, "line_id", "left_anti")
+    rejected = materialize_columnar(statuses.where(F.col("status") != LOADED).drop(KEY))
+    accepted = records.join(rejected, _LINE, "left_anti")
     parsed = {
         split: parse_records(accepted.where(F.col(SPLIT) == split), schema)
         for split, schema in schemas.items()
     }
     tables = {split: table.drop("line_id", "fits_schema") for split, table in parsed.items()}
-    return Ingested(tables, records.join(rejected, "line_id"), statuses)
+    return Ingested(tables, records.join(rejected, _LINE), statuses)
 
 
 def ingest(lines: DataFrame, schemas: Mapping[str, StructType], output: str) -> Ingested:

@@ -87,9 +87,11 @@ def approx_cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = payments.per_column(partial(estimate_percentiles, percents=[tail, 100 - tail]))
     cappable = estimates.where(~F.col("column_name").isin(clean.UNCAPPED))
     fences = materialize(outliers.with_fences(cappable, tail).drop("n_distinct"))
-    capping = CapOutliers(collect_fences(fences))
+    capping = CapOutliers(collect_fences(fences), tolerance=0.0)
     write_table(capping.transform(payments.spread().joined()), scratch_location(spark, "capped"))
-    changes = payments.per_column(partial(outliers.count_outliers, fences=capping.fences))
+    changes = payments.per_column(
+        partial(outliers.count_outliers, fences=capping.fences, tolerance=capping.tolerance)
+    )
     n_capped = F.coalesce("n_outliers", F.lit(0)).alias("n_capped")
     return fences.join(changes, "column_name", "left").select(*fences.columns, n_capped)
 

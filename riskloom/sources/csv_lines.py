@@ -4,8 +4,8 @@ Spark's CSV reader repairs broken quotes, accepts padded or infinite numbers and
 spelling of null. Raw files need every bad line named instead, so each line is matched against a
 pattern built from the schema and then split and cast with built-in functions.
 
-A table of lines has ``line_id`` (unique), ``split_name``, ``file_name``, ``line_no`` (1 is the
-header) and ``line_text``.
+A table of lines has ``line_id`` (unique within a split), ``split_name``, ``file_name``,
+``line_no`` (1 is the header) and ``line_text``.
 """
 
 from collections.abc import Sequence

@@ -23,7 +23,7 @@ HEADER = "TransactionID,isFraud,x,t"
 
 def load(lines, folder):
     schema = StructType.fromDDL("transaction_id bigint, is_fraud int, x double, t string")
-    return ingest(lines, {"train": schema}, str(folder))
+    return ingest(lines, {"train": schema, "test": schema}, str(folder))
 
 
 def as_lines(spark, *texts, split="train"):
@@ -108,6 +108,16 @@ def test_every_kind_of_bad_line_is_quarantined(spark, tmp_path):
     assert quarantined == malformed + [(text, "repeat") for text in repeats]
 
 
+def test_a_bad_line_does_not_affect_the_same_line_of_another_split(spark, tmp_path):
+    train = as_lines(spark, HEADER, "broken", "2,0,1.0,a")
+    test = as_lines(spark, HEADER, "1,0,1.0,a", "1,0,1.0,again", split="test")
+    result = load(train.union(test), tmp_path)
+    assert result.tables["train"].collect() == [(2, 0, 1.0, "a")]
+    assert result.tables["test"].collect() == [(1, 0, 1.0, "a")]
+    quarantined = result.quarantine.select("split_name", "line_no", "status").collect()
+    assert sorted(quarantined) == [("test", 3, "repeat"), ("train", 2, "malformed")]
+
+
 def test_lines_of_an_unknown_split_are_malformed(spark, tmp_path):
     result = load(as_lines(spark, HEADER, "1,0,1.0,a", split="other"), tmp_path)
     assert result.statuses.collect() == [(2, "other", "malformed", None)]
