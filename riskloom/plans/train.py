@@ -9,17 +9,24 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.diagnostics import top_features
-from riskloom.models.learners import DEEP_BOOSTING, DEFAULT_SEED, Boosting, Learner
+from riskloom.models.diagnostics import loss_curve, top_features
+from riskloom.models.learners import BASE_LEARNERS, DEEP_BOOSTING, DEFAULT_SEED, Boosting, Learner
 from riskloom.models.training import AssembleFeatures, feature_names, fit, score
-from riskloom.models.validation import cross_validate, draw_candidates, score_metrics, search
+from riskloom.models.validation import (
+    SEARCH_GRID,
+    compare_learners,
+    cross_validate,
+    draw_candidates,
+    score_metrics,
+    search,
+)
 from riskloom.operators.columns import small_table, union_all
 from riskloom.operators.metrics import classification_report
 from riskloom.operators.sampling import FIT, SUBSET, VALID, with_holdout
 from riskloom.schema import KEY, LABEL
 from riskloom.session import concurrently
 from riskloom.sources.csv_tables import write_scores
-from riskloom.sources.outputs import read_splits, write_tables
+from riskloom.sources.outputs import read_splits, read_table, write_tables
 from riskloom.sources.scratch import materialize, materialize_columnar
 from riskloom.splits import Splits
 
@@ -100,6 +107,43 @@ def train_and_score(
     return write_scores(_score_test(encoded, learner, seed), output, encoded.test.count(), recipe)
 
 
+def _judge(holdout: Holdout, settings: Boosting) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Reports on one boosting setting, and its model's scores for all train rows."""
+    spark = holdout.rows.sparkSession
+    folds, model = concurrently(
+        spark,
+        [
+            lambda: cross_validate(settings, holdout.fit_rows, holdout.seed),
+            lambda: holdout.fit(settings),
+        ],
+    )
+    scores = materialize(holdout.scores(model))
+    metrics = materialize(score_metrics(scores, [SUBSET]))
+    reports = {
+        "cross_validation": folds,
+        "holdout_metrics": metrics,
+        "holdout_classes": classification_report(metrics, [SUBSET]),
+        "top_features": top_features(spark, model, holdout.feature_names),
+        "loss_curve": loss_curve(model, holdout.fit_rows, holdout.valid_rows),
+    }
+    return reports, scores
+
+
+def report_baselines(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    learners: Mapping[str, Learner] = BASE_LEARNERS,
+    untuned: Boosting = DEEP_BOOSTING,
+    seed: int = DEFAULT_SEED,
+) -> dict[str, DataFrame]:
+    """Publish what tuning has to beat: a ranking of learners, and the untuned model's reports."""
+    holdout = Holdout.of(read_splits(spark, source).train, seed)
+    reports, _ = _judge(holdout, untuned)
+    ranking = compare_learners(learners, holdout.rows, seed)
+    return write_tables({"ranking": ranking, **reports}, output)
+
+
 def tune_train_and_score(
     spark: SparkSession,
     source: str,
@@ -116,23 +160,15 @@ def tune_train_and_score(
     holdout = Holdout.of(encoded.train, seed)
     results, best = search(candidates or draw_candidates(seed), holdout.fit_rows, seed)
     log.info("best settings: %s", best)
-    folds, model, test_scores = concurrently(
-        spark,
-        [
-            lambda: cross_validate(best, holdout.fit_rows, seed),
-            lambda: holdout.fit(best),
-            lambda: _score_test(encoded, best, seed),
-        ],
+    (reports, train_scores), test_scores = concurrently(
+        spark, [lambda: _judge(holdout, best), lambda: _score_test(encoded, best, seed)]
     )
-    train_scores = materialize(holdout.scores(model))
-    metrics = materialize(score_metrics(train_scores, [SUBSET]))
-    reports = {
-        "search": results,
-        "best_settings": results.where("is_best"),
-        "cross_validation": folds,
-        "holdout_metrics": metrics,
-        "holdout_classes": classification_report(metrics, [SUBSET]),
-        "top_features": top_features(spark, model, holdout.feature_names),
-    }
+    reports |= {"search": results, "best_settings": results.where("is_best")}
     write_tables(reports, f"{output}/reports")
     return Splits(train_scores, write_scores(test_scores, f"{output}/scores", encoded.test.count()))
+
+
+def read_best_settings(spark: SparkSession, location: str) -> Boosting:
+    """The grid point that won the search of ``tune_train_and_score`` at this output location."""
+    best = read_table(spark, f"{location}/reports", "best_settings").select(*SEARCH_GRID).first()
+    return Boosting(**best.asDict())

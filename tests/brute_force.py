@@ -17,6 +17,8 @@ def joined(data_dir, split):
     identity.columns = [re.sub(r"^id(\d)", r"id_\1", name) for name in identity.columns]
     payments = pd.read_parquet(f"{data_dir}/{split}_transaction.parquet")
     table = payments.join(identity, on="transaction_id")
+    for name in identity.select_dtypes(object):
+        table[name] = table[name].where(table[name].notna(), None)
     return table.sort_values("transaction_id", ignore_index=True)
 
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from riskloom.models import diagnostics, learners, validation
 from riskloom.models.learners import Boosting, Forest
 from riskloom.models.training import fit, score
-from riskloom.plans.train import Holdout, compare_on_holdout, tune_train_and_score
+from riskloom.plans.train import (
+    Holdout,
+    compare_on_holdout,
+    read_best_settings,
+    report_baselines,
+    tune_train_and_score,
+)
 from riskloom.queries import modelling
 from riskloom.sources.outputs import read_table, write_splits
 from riskloom.splits import Splits
@@ -87,10 +93,13 @@ def test_cross_validation_reports_its_out_of_fold_scores(holdout):
     assert overall[["tp", "fp", "fn", "tn"]].sum() == overall.n_fit == 900
 
 
-def test_a_stump_loses_the_comparison(holdout):
+def test_a_stump_loses_the_comparison(spark, planted, tmp_path):
     field = {"stump": STUMP, "boosting": QUICK, "forest": Forest(n_trees=5, max_depth=6)}
-    ranking = validation.compare_learners(field, holdout.rows, seed=1).orderBy("model_rank")
-    best, _, worst = ranking.collect()
+    source, output = str(tmp_path / "encoded"), str(tmp_path / "baselines")
+    write_splits(Splits(planted, planted.drop("is_fraud")), source)
+    reports = report_baselines(spark, source, output, field, QUICK, seed=1)
+    assert reports["loss_curve"].count() == 3
+    best, _, worst = reports["ranking"].orderBy("model_rank").collect()
     assert (worst.model_name, worst.model_rank, worst.n_rows) == ("stump", 3, 1201)
     assert best.mean_auc == round(np.mean(best[2:5]), 4) > 0.9
 
@@ -127,6 +136,7 @@ def test_tuning_picks_the_best_candidate_and_publishes_reports(spark, planted, t
         (900, 3, True),
         (900, 3, False),
     ]
+    assert read_best_settings(spark, output) == QUICK
     sizes = {"cross_validation": 6, "holdout_metrics": 2, "holdout_classes": 10, "top_features": 4}
     assert {name: read_table(spark, f"{output}/reports", name).count() for name in sizes} == sizes
     test = scores.test.join(planted, "transaction_id").toPandas()
