@@ -7,14 +7,16 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 DEFAULT_SEED = 42
 
+# The most labelled rows that a forest, or a model fitted inside one task, learns from.
+MAX_FIT_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Boosting:
     """Settings of gradient-boosted trees for log loss. The defaults are the untuned model.
 
     ``row_share`` of the rows are drawn for each tree, and ``feature_share`` of the features for
-    each split. MLlib has no penalty on leaf values, so ``min_leaf_rows`` is what keeps deep trees
-    from giving single payments a leaf of their own.
+    each split. A feature is cut into at most ``max_bins`` bins of about equally many rows.
     """
 
     n_rounds: int = 100
@@ -22,7 +24,8 @@ class Boosting:
     learning_rate: float = 0.3
     row_share: float = 1.0
     feature_share: float = 1.0
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 1
+    max_bins: int = 32
 
     @property
     def passes(self) -> int:
@@ -38,6 +41,7 @@ class Boosting:
             subsamplingRate=self.row_share,
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.max_bins,
             seed=seed,
         )
 
@@ -46,13 +50,14 @@ class Boosting:
 class Forest:
     """Settings of a random forest: bootstrap samples, and the root of the features per split.
 
-    Fully grown trees get larger with the data, and a model has to fit in one process.
-    ``min_leaf_share`` bounds the leaves of a tree; the default has no effect below 100,000 rows.
+    Fully grown trees get larger with the data, and a model has to fit in one process. A forest
+    therefore learns from at most ``max_fit_rows`` rows, drawn by key; it still scores every row.
     """
 
     n_trees: int = 100
     max_depth: int = 30
-    min_leaf_share: float = 0.00001
+    max_bins: int = 32
+    max_fit_rows: int = MAX_FIT_ROWS
 
     @property
     def passes(self) -> int:
@@ -65,7 +70,7 @@ class Forest:
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy="sqrt",
-            minWeightFractionPerNode=self.min_leaf_share,
+            maxBins=self.max_bins,
             cacheNodeIds=True,
             seed=seed,
         )
@@ -74,7 +79,7 @@ class Forest:
 Learner = Boosting | Forest
 
 RANDOM_FOREST = Forest()
-SHALLOW_BOOSTING = Boosting(max_depth=3, learning_rate=0.1, min_leaf_rows=1)
+SHALLOW_BOOSTING = Boosting(max_depth=3, learning_rate=0.1)
 DEEP_BOOSTING = Boosting()
 # MLlib limits depth, not leaves; 4 is the greatest depth that cannot give more than 31 of them.
 LEAF_LIMITED_BOOSTING = Boosting(max_depth=4, learning_rate=0.1, min_leaf_rows=20)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import SENTINEL
 from riskloom.functions.sql_text import array_of, quoted
-from riskloom.models.learners import Learner
+from riskloom.models.learners import Forest, Learner
 from riskloom.operators.columns import require_columns, without
+from riskloom.operators.sampling import draw_rows
 from riskloom.operators.steps import FittedStep
 from riskloom.schema import KEY, LABEL
 from riskloom.sources.scratch import materialize
@@ -20,7 +21,9 @@ from riskloom.sources.scratch import materialize
 FEATURES = "features"
 DECISION_THRESHOLD = 0.5
 
-_MAX_ROWS_PER_TASK = 250_000
+ROWS_PER_TASK_SETTING = "spark.riskloom.training.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 25_000
+
 _MIN_ROWS_PER_TASK = 2_000
 
 # Tells MLlib that there are two classes, even if the rows at hand show one.
@@ -50,9 +53,11 @@ class AssembleFeatures(FittedStep):
         return dataset.select("*", sized).drop(*self.names)
 
 
-def _task_count(n_rows: int) -> int:
+def _task_count(rows: DataFrame) -> int:
     """Every task sends full split statistics per tree level, so few rows want few tasks."""
-    return max(1, math.isqrt(n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    most = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    n_rows = rows.count()
+    return max(1, math.isqrt(n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / most))
 
 
 def training_set(rows: DataFrame) -> DataFrame:
@@ -62,18 +67,24 @@ def training_set(rows: DataFrame) -> DataFrame:
     and seed then give the same model. The checkpoint keeps the upstream plan out of every pass,
     and lets the rows of a lost executor be read again instead of recomputed.
     """
-    placed = rows.repartition(_task_count(rows.count()), KEY).sortWithinPartitions(KEY)
+    placed = rows.repartition(_task_count(rows), KEY).sortWithinPartitions(KEY)
     label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
     return materialize(placed.select(label, FEATURES))
 
 
 def fit(learner: Learner, rows: DataFrame, seed: int) -> Model:
     """Learn a model from assembled, labelled rows."""
+    if isinstance(learner, Forest):
+        rows = draw_rows(rows, KEY, learner.max_fit_rows, seed)
     return learner.estimator(seed).fit(training_set(rows))
 
 
+def with_prediction(scores: DataFrame) -> DataFrame:
+    """Add the 0/1 ``prediction`` that follows from the ``probability`` of fraud."""
+    return scores.withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
+
+
 def score(model: Model, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The kept columns, the ``probability`` of fraud and the 0/1 ``prediction``."""
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    prediction = (F.col("probability") > DECISION_THRESHOLD).cast("int")
-    return model.transform(rows).select(*keep, probability).withColumn("prediction", prediction)
+    return with_prediction(model.transform(rows).select(*keep, probability))

@@ -13,8 +13,9 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.models.learners import Boosting, Learner
-from riskloom.models.training import score, training_set
+from riskloom.models.fold_fits import FOLD, boosted_fold_scores
+from riskloom.models.learners import MAX_FIT_ROWS, Boosting, Learner
+from riskloom.models.training import fit, score, with_prediction
 from riskloom.operators.columns import small_table, union_all
 from riskloom.operators.metrics import CONFUSION_CELLS, label_metrics, roc_auc
 from riskloom.operators.sampling import with_folds
@@ -36,8 +37,7 @@ SEARCH_CANDIDATES = 20
 SELECTION_FOLDS = 3
 EVALUATION_FOLDS = 5
 
-PARALLEL_FITS_SETTING = "spark.riskloom.parallelFits"
-DEFAULT_PARALLEL_FITS = 8
+FOLD_FIT_ROWS_SETTING = "spark.riskloom.validation.maxFitRows"
 
 
 def out_of_fold_scores(
@@ -46,23 +46,27 @@ def out_of_fold_scores(
     """Score every row with each learner, trained on the folds that the row is not in.
 
     Returns ``(learner_no, fold, is_fraud, probability, prediction)``. Without ``shuffle`` the
-    folds follow the key, and so roughly the order of time.
+    folds follow the key, and so roughly the order of time. Boosted trees are fitted in one task
+    per fold, on at most as many rows as ``FOLD_FIT_ROWS_SETTING`` says. The rows are read several
+    times, so pass a stored table.
     """
-    spark, fold = rows.sparkSession, F.col("fold")
-    folded = materialize(with_folds(rows, KEY, LABEL, {"fold": n_folds}, seed if shuffle else None))
-    training_sets = concurrently(
-        spark, [partial(training_set, folded.where(fold != k)) for k in range(n_folds)]
-    )
-
-    def fit_and_score(learner_no: int, k: int) -> DataFrame:
-        model = learners[learner_no].estimator(seed).fit(training_sets[k])
-        scores = score(model, folded.where(fold == k), ["fold", LABEL])
+    spark, fold = rows.sparkSession, F.col(FOLD)
+    folded = with_folds(rows, KEY, LABEL, {FOLD: n_folds}, seed if shuffle else None)
+    boosting = {at: learner for at, learner in enumerate(learners) if isinstance(learner, Boosting)}
+
+    def score_boosting() -> DataFrame:
+        max_fit_rows = int(spark.conf.get(FOLD_FIT_ROWS_SETTING, str(MAX_FIT_ROWS)))
+        scores = boosted_fold_scores(boosting, folded, n_folds, seed, max_fit_rows)
+        return materialize(with_prediction(scores))
+
+    def score_forest(learner_no: int, k: int) -> DataFrame:
+        model = fit(learners[learner_no], folded.where(fold != k), seed)
+        scores = score(model, folded.where(fold == k), [FOLD, LABEL])
         return materialize(scores.select(F.lit(learner_no).alias("learner_no"), "*"))
 
-    longest_first = sorted(range(len(learners)), key=lambda number: -learners[number].passes)
-    fits = [partial(fit_and_score, *pair) for pair in product(longest_first, range(n_folds))]
-    at_once = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
-    return union_all(concurrently(spark, fits, at_once))
+    forests = [at for at in range(len(learners)) if at not in boosting]
+    jobs = [partial(score_forest, *pair) for pair in product(forests, range(n_folds))]
+    return union_all(concurrently(spark, [score_boosting, *jobs] if boosting else jobs))
 
 
 def score_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:

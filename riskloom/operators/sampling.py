@@ -1,11 +1,16 @@
-"""Repeatable holdouts and folds. They depend on keys and seeds, never on how rows are stored."""
+"""Repeatable holdouts and folds. They depend on keys and seeds, never on how rows are stored.
+
+Only keys and labels are ranked. The few rows at the borders become constants of a projection, so
+the table itself is not shuffled.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import with_row_position
+from riskloom.sources.scratch import materialize
 
 SUBSET = "subset"
 FIT = "fit"
@@ -19,12 +24,26 @@ def _lot(key: str, purpose: str, seed: int) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
 
 
+def _is_from(lot: Column, key: str, border: Row) -> Column:
+    """Whether a row is the border row or follows it in the order of lot and key."""
+    return (lot > border["_lot"]) | (lot == border["_lot"]) & (F.col(key) >= border[key])
+
+
+def draw_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
+    """A random ``n`` of the rows with a unique key, or all of them if there are no more."""
+    lot = F.pmod(_lot(key, "draw", seed), F.lit(2**53))
+    likely = df.select(lot.alias("_lot")).where(F.col("_lot") / 2**53 * df.count() < 2 * n + 100)
+    return df.where(lot <= likely.orderBy("_lot").limit(n).agg(F.max("_lot")).first()[0])
+
+
 def with_holdout(df: DataFrame, key: str, seed: int, valid_share: float = VALID_SHARE) -> DataFrame:
     """Add ``subset``: ``valid`` for exactly this share of the rows, rounded up, else ``fit``."""
-    drawn = with_row_position(df.withColumn("_lot", _lot(key, "holdout", seed)), ["_lot", key])
+    lot = _lot(key, "holdout", seed)
+    drawn = with_row_position(materialize(df.select(key, lot.alias("_lot"))), ["_lot", key])
     n_valid = F.ceil(F.col("group_size") * F.lit(valid_share).cast("decimal(13, 12)"))
-    subset = F.when(F.col("row_position") < n_valid, VALID).otherwise(FIT)
-    return drawn.withColumn(SUBSET, subset).drop("_lot", "row_position", "group_size")
+    borders = drawn.where(F.col("row_position") == n_valid).collect()
+    is_fit = _is_from(lot, key, borders[0]) if borders else F.lit(False)
+    return df.withColumn(SUBSET, F.when(is_fit, FIT).otherwise(VALID))
 
 
 def _run_number(n_runs: int) -> Column:
@@ -44,7 +63,17 @@ def with_folds(
     Each class is cut into consecutive runs whose sizes differ by at most one: in the order of
     the numeric ``key``, or in a random order if there is a ``seed``.
     """
-    order = F.col(key) if seed is None else _lot(key, "folds", seed)
-    ranked = with_row_position(df.withColumn("_lot", order), ["_lot", key], by=[label])
-    numbers = (_run_number(n_folds).alias(name) for name, n_folds in folds.items())
-    return ranked.select("*", *numbers).drop("_lot", "row_position", "group_size")
+    lot = F.col(key) if seed is None else _lot(key, "folds", seed)
+    ranked = with_row_position(df.select(key, label, lot.alias("_lot")), ["_lot", key], by=[label])
+    runs = F.posexplode(F.array(*map(_run_number, folds.values()))).alias("_column", "_run")
+    borders = (
+        ranked.select(label, F.struct("_lot", key).alias("_first"), runs)
+        .groupBy(label, "_column", "_run")
+        .agg(F.min("_first").alias("_first"))
+        .collect()
+    )
+    numbers = [F.lit(0)] * len(folds)
+    for of_class, column, run, first in sorted(borders, key=lambda border: border["_run"]):
+        reached = F.col(label).eqNullSafe(of_class) & _is_from(lot, key, first)
+        numbers[column] = F.when(reached, run).otherwise(numbers[column])
+    return df.withColumns(dict(zip(folds, numbers)))

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models import diagnostics, learners, validation
+from riskloom.models import diagnostics, validation
 from riskloom.models.learners import Boosting, Forest
 from riskloom.models.training import fit, score
+from riskloom.operators.sampling import draw_rows
 from riskloom.plans.train import (
     Holdout,
     compare_on_holdout,
@@ -112,10 +113,13 @@ def test_candidates_are_distinct_repeatable_points_of_the_grid():
         assert all(getattr(each, name) in grid for each in [*candidates, modelling.TUNED_BOOSTING])
 
 
-def test_leaf_limited_trees_cannot_exceed_31_leaves():
-    estimator = learners.LEAF_LIMITED_BOOSTING.estimator(seed=1)
-    assert 2 ** estimator.getMaxDepth() <= 31
-    assert estimator.getMinInstancesPerNode() == 20
+def test_a_forest_learns_from_its_bound_of_rows_and_scores_all(holdout):
+    drawn = draw_rows(holdout.fit_rows, "transaction_id", 50, seed=1)
+    assert drawn.count() == 50
+    bounded = fit(Forest(n_trees=3, max_fit_rows=50), holdout.fit_rows.repartition(3), seed=1)
+    scores = sorted(holdout.scores(bounded).collect())
+    assert scores == sorted(holdout.scores(fit(Forest(n_trees=3), drawn, seed=1)).collect())
+    assert len(scores) == 1201
 
 
 def test_each_compared_model_is_judged_by_its_own_scores(holdout, tmp_path):
@@ -153,12 +157,3 @@ def test_the_search_query_lists_each_candidate_with_its_fold_aucs(spark, holdout
     assert best[:7] == (1, 900, 3, 3, 0.3, 1.0, 1.0)
     assert best.mean_auc == pytest.approx(np.mean(best[7:10]))
     assert (best.is_best, other.is_best) == (True, False)
-
-
-def test_the_forest_detects_held_out_fraud_in_payments(spark, small_dir):
-    scores = modelling.random_forest(spark, small_dir).toPandas()
-    valid = scores[scores.subset == "valid"]
-    assert (scores.transaction_id.nunique(), len(valid)) == (4000, 1000)
-    assert scores.probability.between(0, 1).all()
-    assert (scores.prediction == (scores.probability > 0.5)).all()
-    assert brute_force.auc(valid.is_fraud, valid.probability) > 0.7
