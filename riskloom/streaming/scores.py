@@ -10,7 +10,7 @@ from riskloom.operators.versions import latest_versions
 from riskloom.plans.prepare import with_day_and_hour
 from riskloom.plans.scorer import uses_previous_row
 from riskloom.schema import AMOUNT, DELIVERY, KEY, RECEIVED
-from riskloom.sources.scratch import materialize, materialize_columnar
+from riskloom.sources.scratch import materialize_columnar
 from riskloom.streaming.feeds import without_repeats
 from riskloom.streaming.tables import LiveTable
 
@@ -26,7 +26,7 @@ def score_deliveries(
     rows = with_day_and_hour(deliveries.join(identity, KEY, "left")).withColumns(
         {"payment_id": F.col(KEY), "delivered_amount": F.col(AMOUNT), KEY: F.col(DELIVERY)}
     )
-    scores = score(scorer, materialize(rows), [DELIVERY, "payment_id", "delivered_amount"])
+    scores = score(scorer, rows, [DELIVERY, "payment_id", "delivered_amount"])
     return scores.withColumnsRenamed({"payment_id": KEY, "delivered_amount": AMOUNT})
 
 
@@ -47,13 +47,12 @@ def start_scoring(
     identity = materialize_columnar(identity)
 
     def score_batch(batch: DataFrame, _batch_id: int) -> DataFrame:
-        # The batch is read several times, but may update the stream's state only once. Once its
-        # size is known, its keys can also filter the identity table before any of that is shuffled.
-        batch = materialize_columnar(batch)
+        # The keys of a small batch filter the identity table before any of that is shuffled.
         needed = identity.join(batch.select(KEY).distinct(), KEY, "left_semi")
         return score_deliveries(scorer, batch, needed)
 
-    return LiveTable(location).follow(without_repeats(deliveries), "append", score_batch, interval)
+    new = without_repeats(deliveries)
+    return LiveTable(location).follow(new, "append", score_batch, interval, cache=True)
 
 
 def read_stream_scores(spark: SparkSession, location: str) -> DataFrame:

@@ -1,62 +1,49 @@
 """Keeping the count and mean amount per card and mail key current under corrections.
 
 A streaming aggregate can only add, while a correction must take the old amount out of its old
-groups. The state therefore holds each payment's current version, and a later delivery emits the
-old version with a minus sign and the new one with a plus. The table is the sum of those changes.
+groups. The stream's state therefore gives the current version of each payment that a batch
+touches, and a narrow table of versions gives the one before. The old counts with a minus sign and
+the new with a plus, and the statistics are the sum of those changes.
 """
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from riskloom.operators.versions import thin_versions
+from riskloom.operators.versions import latest_versions
 from riskloom.schema import AMOUNT, CARD_COLUMNS, DELIVERY, KEY, MAIL_COLUMNS
 from riskloom.streaming.levels import each_level
 from riskloom.streaming.tables import LiveTable
 
 KEY_COLUMNS = (*CARD_COLUMNS, *MAIL_COLUMNS)
 
-# Amounts are summed as decimals, so that taking one out again leaves no trace. This type holds
-# totals below 1e23.
-_EXACT = "decimal(38, 15)"
-
-
-def _signed_versions(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns of versions that become current (``sign`` 1) and that cease to be (-1)."""
-
-    def replace_current(_key, batches, state):
-        previous = state.get if state.exists else None
-        newest = max(max(zip(batch[DELIVERY], batch["version"])) for batch in batches)
-        if previous is None or newest[0] > previous[0]:
-            state.update(newest)
-            changes = [(newest[1], 1)] + ([(previous[1], -1)] if previous else [])
-            yield pd.DataFrame(changes, columns=["version", "sign"])
-
-    versions = deliveries.select(KEY, DELIVERY, F.to_json(F.struct(*columns)).alias("version"))
-    changes = (
-        thin_versions(versions, KEY, DELIVERY)
-        .groupBy(KEY)
-        .applyInPandasWithState(
-            replace_current,
-            outputStructType="version string, sign int",
-            stateStructType=f"{DELIVERY} bigint, version string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    values = F.from_json("version", deliveries.select(*columns).schema)
-    return changes.select("sign", values.alias("values")).select("sign", "values.*")
+# A double has 53 significant bits, and its smallest step is 2 ** -1074.
+_SIGNIFICANT_BITS = 53
+_LEAST_EXPONENT = -1074
+
+
+def _in_whole_units(amount: Column) -> list[Column]:
+    """The amount as exactly ``units * 2 ** exponent``, with every eighth exponent in use.
+
+    Units are summed as integers per exponent, so an amount of any size is taken out without trace.
+    """
+    magnitude = 8 * F.floor(F.log2(F.abs(amount)) / 8)
+    exponent = F.greatest(magnitude - _SIGNIFICANT_BITS, F.lit(_LEAST_EXPONENT))
+    units = (amount / F.pow(2.0, exponent)).cast("long").cast("decimal(38, 0)")
+    return [exponent.alias("exponent"), units.alias("units")]
 
 
 def _summed(changes: DataFrame) -> DataFrame:
-    totals = changes.groupBy("column_name", "level").agg(
-        F.sum("n_payments").alias("n_payments"), F.sum("amount").alias("amount")
+    totals = changes.groupBy("column_name", "level", "exponent").agg(
+        F.sum("n_payments").alias("n_payments"), F.sum("units").alias("units")
     )
-    return totals.where((F.col("n_payments") != 0) | (F.col("amount") != 0))
+    return totals.where((F.col("n_payments") != 0) | (F.col("units") != 0))
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    return latest_versions(versions, [KEY], DELIVERY)
 
 
 def start_group_statistics(
@@ -66,26 +53,35 @@ def start_group_statistics(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Write what each batch changes about the groups to the table at ``location``."""
+    history = LiveTable(f"{location}/versions", _current)
+
+    def replaced_by(touched: DataFrame, batch_id: int) -> DataFrame:
+        # Ids rise with time, so their range lets the scan skip the row groups of older payments.
+        in_range = F.col(KEY).between(*touched.agg(F.min(KEY), F.max(KEY)).first())
+        earlier = history.changes(touched.sparkSession, 0, batch_id).where(in_range)
+        return _current(earlier.join(touched, KEY, "left_semi"))
 
-    def group_changes(versions: DataFrame, _batch_id: int) -> DataFrame:
-        return _summed(
-            versions.select(
-                each_level(versions, keys),
-                F.col("sign").alias("n_payments"),
-                (F.col("sign") * F.col(AMOUNT)).cast(_EXACT).alias("amount"),
-            )
-        )
+    def group_changes(touched: DataFrame, batch_id: int) -> DataFrame:
+        history.write_batch(touched, batch_id)
+        signed = touched.withColumn("n_payments", F.lit(1))
+        if batch_id:
+            replaced = replaced_by(touched, batch_id).withColumn("n_payments", F.lit(-1))
+            signed = signed.unionByName(replaced)
+        amount = _in_whole_units(F.col("n_payments") * F.col(AMOUNT))
+        return _summed(signed.select(each_level(signed, keys), "n_payments", *amount))
 
-    versions = _signed_versions(deliveries, [AMOUNT, *keys])
-    return LiveTable(location, _summed).follow(versions, "append", group_changes, interval)
+    versions = _current(deliveries.select(KEY, DELIVERY, AMOUNT, *keys))
+    table = LiveTable(location, _summed)
+    return table.follow(versions, "update", group_changes, interval, cache=True)
 
 
 def read_group_statistics(spark: SparkSession, location: str) -> DataFrame:
     """``(key_column, level, transaction_count, transaction_mean)`` over the current versions."""
-    totals = LiveTable(location, _summed).read(spark)
-    return totals.select(
-        F.col("column_name").alias("key_column"),
-        "level",
-        F.col("n_payments").alias("transaction_count"),
-        (F.col("amount").cast("double") / F.col("n_payments")).alias("transaction_mean"),
+    count = F.sum("n_payments")
+    total = F.sum(F.col("units").cast("double") * F.pow(2.0, "exponent"))
+    return (
+        LiveTable(location, _summed)
+        .read(spark)
+        .groupBy(F.col("column_name").alias("key_column"), "level")
+        .agg(count.alias("transaction_count"), (total / count).alias("transaction_mean"))
     )

@@ -1,16 +1,35 @@
 """A Parquet table that a stream keeps up to date by writing only what changed."""
 
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.sources import files
-from riskloom.sources.outputs import find_version, write_table
+from riskloom.sources.outputs import current_version, find_version, write_table
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+# No delivery is too late, so state never expires. These settings keep it on disk, off the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the state defaults that the session has not chosen otherwise; a stream keeps them."""
+    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -18,41 +37,54 @@ class LiveTable:
     """Each batch publishes its rows under its own number; ``combine`` folds them on reading.
 
     A batch that is repeated after a failure replaces its first attempt, so nothing counts twice.
-    Every ``snapshot_every`` batches the folded table is written instead, which bounds the work
-    of a reader. Without ``combine`` rows are only ever appended, and no snapshots are needed.
+    With a ``fan_in`` of 8, every 8th batch also takes in the 7 before it, every 64th the 63 before
+    it, and so on. The folders that a reader opens, and the times that a row is rewritten, both
+    grow with the logarithm of the number of batches, and the batches are never listed.
     """
 
     location: str
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 50
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    fan_in: int = 8
+
+    def _batch(self, batch_id: int) -> str:
+        return f"{self.location}/batches/{batch_id:012d}"
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches the folder of this one covers."""
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
+
+    def _n_batches(self, spark: SparkSession) -> int:
+        def is_absent(batch_id: int) -> bool:
+            return find_version(spark, self._batch(batch_id)) is None
+
+        bound = 1
+        while not is_absent(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2, key=is_absent)
 
-    def _folders(self, spark: SparkSession, before: float = float("inf")) -> list[str]:
-        """The published batches from the last snapshot on."""
+    def changes(self, spark: SparkSession, start: int, stop: int) -> DataFrame:
+        """The stored rows, not folded, of the batches from ``start`` to before ``stop``."""
         folders = []
-        for name in reversed(files.list_names(spark, f"{self.location}/batches")):
-            batch_id, kind = name.split("-")
-            folder = find_version(spark, f"{self.location}/batches/{name}")
-            if folder and int(batch_id) < before:
-                folders.append(folder)
-                if kind == _SNAPSHOT:
-                    break
-        return folders
+        while stop > start:
+            folders.append(current_version(spark, self._batch(stop - 1)))
+            stop -= self._span(stop - 1)
+        if not folders:
+            raise FileNotFoundError(f"no batch has been published at {self.location}")
+        return spark.read.parquet(*folders)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last published batch."""
-        folders = self._folders(spark)
-        if not folders:
-            raise FileNotFoundError(f"no batch has been published at {self.location}")
-        rows = spark.read.parquet(*folders)
-        return self.combine(rows) if self.combine else rows
+        return self.combine(self.changes(spark, 0, self._n_batches(spark)))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Publish the rows of one batch."""
-        spark, kind = rows.sparkSession, _CHANGES
-        if self.combine and batch_id and batch_id % self.snapshot_every == 0:
-            earlier = spark.read.parquet(*self._folders(spark, before=batch_id))
-            rows, kind = self.combine(earlier.unionByName(rows)), _SNAPSHOT
-        write_table(rows, f"{self.location}/batches/{batch_id:012d}-{kind}")
+        if (span := self._span(batch_id)) > 1:
+            earlier = self.changes(rows.sparkSession, batch_id + 1 - span, batch_id)
+            rows = self.combine(earlier.unionByName(rows))
+        write_table(rows, self._batch(batch_id))
 
     def follow(
         self,
@@ -60,17 +92,26 @@ class LiveTable:
         output_mode: str,
         per_batch: Callable[[DataFrame, int], DataFrame],
         interval: str | None = None,
+        cache: bool = False,
     ) -> StreamingQuery:
         """Start, or resume, writing ``per_batch(rows, batch_id)`` of a stream to the table.
 
         With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped; without
-        one it works through what has arrived and ends.
+        one it works through what has arrived and ends. Ask to ``cache`` rows that are read twice.
         """
+
+        def publish(rows: DataFrame, batch_id: int) -> None:
+            try:
+                self.write_batch(per_batch(rows.persist() if cache else rows, batch_id), batch_id)
+            finally:
+                rows.unpersist()
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.location}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(lambda rows, number: self.write_batch(per_batch(rows, number), number))
-            .start()
-        )
+        with _state_on_disk(stream.sparkSession):
+            return (
+                stream.writeStream.outputMode(output_mode)
+                .option("checkpointLocation", f"{self.location}/checkpoint")
+                .trigger(**trigger)
+                .foreachBatch(publish)
+                .start()
+            )

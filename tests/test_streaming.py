@@ -5,9 +5,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from riskloom.operators.columns import small_table
 from riskloom.operators.versions import thin_versions
 from riskloom.queries import streams_sql
 from riskloom.schema import IDENTITY_FEED, TRANSACTION_FEED
+from riskloom.sources import files
 from riskloom.sources.inputs import read_transactions
 from riskloom.streaming import joined, levels, statistics
 from riskloom.streaming.feeds import read_feed
@@ -56,7 +58,8 @@ def test_a_crash_after_writing_a_batch_counts_nothing_twice(
 
     def write_then_crash(table, rows, batch_id):
         write_batch(table, rows, batch_id)
-        raise RuntimeError("stopped before the commit")
+        if table.location == location:
+            raise RuntimeError("stopped before the commit")
 
     deliver(small_dir, tmp_path, 0)
     catch_up()
@@ -69,16 +72,51 @@ def test_a_crash_after_writing_a_batch_counts_nothing_twice(
     assert_same_rows(read(spark, location).select(expected.column_names).toArrow(), expected)
 
 
-def test_snapshots_replace_earlier_batches_for_readers(spark, tmp_path):
-    table = LiveTable(str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")), 2)
+def test_extreme_amounts_are_exact_and_leave_no_trace_once_corrected(spark, tmp_path):
+    schema = "delivery_id long, transaction_id long, transaction_amt double, card4 string"
+    arrivals, location = str(tmp_path / "arrivals"), str(tmp_path / "table")
+
+    def means_after(*rows):
+        small_table(spark, rows, schema).write.mode("append").parquet(arrivals)
+        feed = read_feed(spark, arrivals, schema)
+        query = statistics.start_group_statistics(feed, location, ["card4"])
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        assert state.operatorName == "stateStoreSave" and "rocksdbGetCount" in state.customMetrics
+        table = statistics.read_group_statistics(spark, location)
+        return {row.level: row[2:] for row in table.collect()}
+
+    tiny = 1.23456789e-12
+    first = [(1, 1, tiny, "a"), (5, 2, 1e24, "a"), (3, 3, 5e-324, "b"), (4, 4, -1.7e308, "c")]
+    assert means_after(*first) == {"a": (2, 5e23), "b": (1, 5e-324), "c": (1, -1.7e308)}
+    settled = {"a": (1, tiny), "b": (1, 5e-324), "-9999": (2, 0.05)}
+    assert means_after((6, 2, 0.1, None), (7, 4, 0.0, None), first[0]) == settled
+    assert means_after((2, 2, 9.0, "late")) == means_after() == settled
+
+
+def test_many_batches_cost_a_reader_few_folders_and_listings(spark, tmp_path, monkeypatch):
+    table = LiveTable(str(tmp_path), fan_in=3)
     with pytest.raises(FileNotFoundError):
         table.read(spark)
-    for batch_id in (0, 1, 2, 2, 3):
+    for batch_id in [*range(9), *range(8, 31)]:
+        table.write_batch(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+        if batch_id < 5:
+            assert table.read(spark).count() == batch_id + 1
+    spark.range(5).write.parquet(str(tmp_path / "batches" / f"{31:012d}" / "v000001"))
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *at: listed.append(at[1]) or list_names(*at))
+    rows = table.read(spark)
+    assert sorted(row.id for row in rows.collect()) == list(range(31))
+    assert {int(path.split("/")[-3]) for path in rows.inputFiles()} == {26, 29, 30}
+    assert len(listed) < 16 and str(tmp_path / "batches") not in listed
+
+
+def test_merged_batches_are_stored_folded(spark, tmp_path):
+    table = LiveTable(str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")), fan_in=2)
+    for batch_id in (0, 1, 1, 2):
         table.write_batch(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
-    spark.range(5).write.parquet(str(tmp_path / "batches" / f"{4:012d}-snapshot" / "v000001"))
-    assert table.read(spark).collect() == [(1111,)]
-    batches = {path.split("/")[-3] for path in table.read(spark).inputFiles()}
-    assert batches == {f"{2:012d}-snapshot", f"{3:012d}-changes"}
+    assert table.read(spark).collect() == [(111,)]
+    assert sorted(table.changes(spark, 0, 3).collect()) == [(11,), (100,)]
 
 
 def test_a_flooding_key_is_thinned_before_any_shuffle(spark):
