@@ -6,7 +6,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.columns import cells, column_name
@@ -19,32 +19,26 @@ CURVE_MARGIN = 3
 SMALLEST_DENSITY = 1e-300
 
 
-def histograms(df: DataFrame, bins: Mapping[str, int], by: Sequence[str] = ()) -> DataFrame:
-    """Equal-width histograms, given a number of bins per column.
-
-    Each group's bins span its own minimum to maximum, or half a unit either side of a constant.
-    A bin holds its lower edge, the last one its upper edge too, and empty bins are listed.
-    """
-    columns, keys = list(bins), [*by, "position"]
-    values = cells(df, columns, by).where(F.col("value").isNotNull())
+def _count_bins(values: DataFrame, keys: Sequence[str], bins_of_key: Column) -> DataFrame:
+    """Per key, the bins of a table in which each ``value`` stands for ``n_rows`` rows."""
+    values = values.where(F.col("value").isNotNull())
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     spans = (
         values.groupBy(*keys)
         .agg((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"))
-        .withColumn("n_bins", F.lit(list(bins.values()))[F.col("position")])
+        .withColumn("n_bins", bins_of_key)
     )
     low, n_bins, bin_no = F.col("low"), F.col("n_bins"), F.col("bin_no")
     width = (F.col("high") - low) / n_bins
     bins_below = F.floor(F.try_divide(F.col("value") - low, width) + EDGE_TOLERANCE)
     filled = (
-        values.join(F.broadcast(spans), keys)
+        values.join(F.broadcast(spans), list(keys))
         .groupBy(*keys, F.least(bins_below + 1, n_bins).cast("int").alias("bin_no"))
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("n_rows").alias("n_rows"))
     )
     every_bin = spans.withColumn("bin_no", F.explode(F.sequence(F.lit(1), n_bins)))
     return every_bin.join(filled, [*keys, "bin_no"], "left").select(
-        *by,
-        column_name(columns),
+        *keys,
         bin_no,
         (low + (bin_no - 1) * width).alias("bin_low"),
         F.when(bin_no == n_bins, F.col("high")).otherwise(low + bin_no * width).alias("bin_high"),
@@ -52,6 +46,23 @@ def histograms(df: DataFrame, bins: Mapping[str, int], by: Sequence[str] = ()) -
     )
 
 
+def histograms(df: DataFrame, bins: Mapping[str, int], by: Sequence[str] = ()) -> DataFrame:
+    """Equal-width histograms, given a number of bins per column.
+
+    Each group's bins span its own minimum to maximum, or half a unit either side of a constant.
+    A bin holds its lower edge, the last one its upper edge too, and empty bins are listed.
+    """
+    values = cells(df, list(bins), by).withColumn("n_rows", F.lit(1))
+    counted = _count_bins(values, [*by, "position"], F.lit(list(bins.values()))[F.col("position")])
+    return counted.select(*by, column_name(list(bins)), "bin_no", "bin_low", "bin_high", "n_rows")
+
+
+def histograms_of_counts(counts: DataFrame, n_bins: int, by: Sequence[str] = ()) -> DataFrame:
+    """``histograms`` of all columns in materialized number counts, without reading the table."""
+    values = counts.withColumnRenamed("number", "value")
+    return _count_bins(values, [*by, "column_name"], F.lit(n_bins))
+
+
 def kernel_density(df: DataFrame, column: str, by: Sequence[str], n_points: int = 200) -> DataFrame:
     """A Gaussian kernel density curve per group, with Scott's bandwidth.
 

@@ -144,18 +144,13 @@ def rare_levels(counts: DataFrame, cuts_bp: Sequence[int] = (1,)) -> DataFrame:
     )
 
 
-def means_by_class(counts: DataFrame, label: str) -> DataFrame:
-    """The mean of each numeric-role column in each class, from counts made with a label."""
-    class_rows = F.array(F.col("n_rows") - F.col("n_positive"), "n_positive")
-    per_class = _with_role_in(counts, NUMERIC).select(
-        "column_name", "is_present", "number", F.posexplode(class_rows).alias(label, "weight")
-    )
-    n_values = F.sum(F.when(F.col("is_present"), F.col("weight")).otherwise(0))
-    mean = F.try_divide(F.sum(F.col("number") * F.col("weight")), n_values)
+def means_by_class(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """The number of values and the mean of each of the numeric columns in each class."""
     return (
-        per_class.where(F.col("weight") > 0)
-        .groupBy("column_name", label)
-        .agg(n_values.alias("n_values"), mean.alias("mean_value"))
+        cells(df.where(F.col(label).isNotNull()), columns, [label])
+        .groupBy("position", label)
+        .agg(F.count("value").alias("n_values"), F.avg("value").alias("mean_value"))
+        .select(column_name(columns), label, "n_values", "mean_value")
     )
 
 

@@ -110,20 +110,29 @@ class GroupLookup(FittedStep):
     sizes: list[int]
     row_key: str
 
+    @property
+    def _broadcast_bytes(self) -> int:
+        settings = self.groups.sparkSession.conf
+        return int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether every lookup is small enough to be joined without shuffling the rows."""
+        return all(size <= self._broadcast_bytes for size in self.sizes)
+
     @abstractmethod
     def _figures(self, grouping_no: int) -> dict[str, Column]:
         """The columns that a grouping adds, as expressions over ``groups``."""
 
     def _join_figures(self, df: DataFrame) -> DataFrame:
         """Append the figures of every grouping; they are null for unseen and null keys."""
-        limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         result, outputs = _bundle_bystanders(df, {self.row_key}.union(*self.groupings))
         for number, keys in enumerate(self.groupings):
             figures = self._figures(number)
             lookup = self.groups.where(F.col(GROUPING) == number).select(
                 *map(named, keys), *(figure.alias(name) for name, figure in figures.items())
             )
-            if self.sizes[number] <= limit:
+            if self.sizes[number] <= self._broadcast_bytes:
                 result = result.join(F.broadcast(lookup), keys, "left")
             else:
                 frequent = frequent_keys(df, keys)

@@ -9,7 +9,7 @@ The ordering column is read several times, so pass a scan or a materialized tabl
 columns must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -48,34 +48,38 @@ def _with_range(df: DataFrame, order_by: str) -> DataFrame:
     return numbered.drop("_place").withColumn(_RANGE, F.col(_RANGE).cast("int"))
 
 
-def with_running_total(
-    df: DataFrame, order_by: Sequence[str], weight: Column, by: Sequence[str] = ()
+def with_running_totals(
+    df: DataFrame, order_by: Sequence[str], weights: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``total_before``, the weight of the earlier rows of the group, and ``group_total``.
+    """Per named weight, add ``<name>_before`` over the group's earlier rows and ``<name>_total``.
 
     The first ordering column must be numeric; any others break its ties.
     """
-    ranged = _with_range(df.withColumn("_weight", weight.cast("long")), order_by[0])
-    in_group = Window.partitionBy(*by)
-    range_total = F.col("range_total")
-    offsets = (
-        ranged.groupBy(*by, _RANGE)
-        .agg(F.sum("_weight").alias("range_total"))
-        .select(
-            *by,
-            _RANGE,
-            (F.sum(range_total).over(in_group.orderBy(_RANGE)) - range_total).alias("_offset"),
-            F.sum(range_total).over(in_group).alias("group_total"),
-        )
-    )
+    own = {f"_{name}_weight": weight.cast("long") for name, weight in weights.items()}
+    ranged, in_group = _with_range(df.withColumns(own), order_by[0]), Window.partitionBy(*by)
     so_far = (
         Window.partitionBy(*by, _RANGE)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    before = F.col("_offset") + F.sum("_weight").over(so_far) - F.col("_weight")
-    joined = ranged.join(offsets, [*by, _RANGE])
-    return joined.select(*map(quoted, df.columns), before.alias("total_before"), "group_total")
+    carried, added = [], []
+    for name, weight in zip(weights, map(F.col, own)):
+        offset = F.sum(weight).over(in_group.orderBy(_RANGE)) - weight
+        before = F.col(f"_{name}_offset") + F.sum(weight).over(so_far) - weight
+        total = F.sum(weight).over(in_group)
+        carried += [offset.alias(f"_{name}_offset"), total.alias(f"{name}_total")]
+        added += [before.alias(f"{name}_before"), f"{name}_total"]
+    per_range = ranged.groupBy(*by, _RANGE).agg(*(F.sum(name).alias(name) for name in own))
+    joined = ranged.join(per_range.select(*by, _RANGE, *carried), [*by, _RANGE])
+    return joined.select(*map(quoted, df.columns), *added)
+
+
+def with_running_total(
+    df: DataFrame, order_by: Sequence[str], weight: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``total_before``, the weight of the earlier rows of the group, and ``group_total``."""
+    totals = with_running_totals(df, order_by, {"group": weight}, by)
+    return totals.withColumnRenamed("group_before", "total_before")
 
 
 def with_row_position(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

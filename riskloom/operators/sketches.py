@@ -61,6 +61,12 @@ def estimate_roles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def columns_with_role(df: DataFrame, columns: Sequence[str], *roles: str) -> list[str]:
+    """Those of the columns, in their order, that have one of the roles. No value is shuffled."""
+    found = dict(estimate_roles(df, columns).select("column_name", "role").collect())
+    return [name for name in columns if found.get(name) in roles]
+
+
 def estimate_percentiles(
     df: DataFrame, columns: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:

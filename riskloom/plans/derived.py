@@ -36,7 +36,7 @@ from riskloom.session import concurrently
 # Products and billing regions with much fraud, and the large commercial mail domains.
 RISKY_PRODUCTS = ["C", "H", "R"]
 RISKY_REGIONS = [264, 325]
-COMMERCIAL_DOMAINS = ("postwren.example", "mailfern.example", "inkpost.example")
+COMMERCIAL_DOMAINS = ("gmail.com", "yahoo.com", "outlook.com")
 
 AMOUNT_KEYS = [*CARD_COLUMNS, *MAIL_COLUMNS, "device_type"]
 AMOUNT_GROUPS = [
@@ -115,22 +115,23 @@ def amount_ratios() -> dict[str, Column]:
     }
 
 
-def _sources(df: DataFrame) -> DataFrame:
+def _sources(df: DataFrame, *carried: Column) -> DataFrame:
     """The filled columns that features come from. A dropped one counts as missing throughout."""
     types = {field.name: field.dataType for field in (*TEST_TRANSACTION, *IDENTITY)}
     sources = (
         name if name in df.columns else F.lit(None).cast(types[name]).alias(name)
         for name in _MAY_BE_DROPPED
     )
-    return fill_sentinel(df.select(*_ALWAYS_PRESENT, *sources), _MAY_BE_DROPPED)
+    return fill_sentinel(df.select(*_ALWAYS_PRESENT, *sources, *carried), _MAY_BE_DROPPED)
 
 
 @dataclass(eq=False)
 class DerivedFeatures(FittedStep):
     """Append the derived features, with group figures and codes from the table it was fitted on.
 
-    The lookups and the ordering run on the few source columns, and the result is joined back by
-    key, so the wide table is shuffled at most once.
+    If there is no gap to find and all lookups are broadcast, nothing is shuffled. Otherwise the
+    features are made from the few source columns and joined back by key, so that the wide table is
+    shuffled at most once.
     """
 
     statistics: GroupStatistics
@@ -157,7 +158,8 @@ class DerivedFeatures(FittedStep):
         return cls(statistics, codes, list(commercial_domains), with_gap)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = _sources(dataset)
+        in_place = not self.with_gap and self.statistics.is_broadcast and self.codes.is_broadcast
+        rows = _sources(dataset, *([F.struct("*").alias("_row")] if in_place else []))
         if self.with_gap:
             rows = with_previous_gap(rows, TIME, KEY, GAP)
         features = self.codes.transform(self.statistics.transform(rows)).withColumns(
@@ -168,4 +170,6 @@ class DerivedFeatures(FittedStep):
             | amount_ratios()
         )
         names = FEATURE_NAMES if self.with_gap else without(FEATURE_NAMES, [GAP])
+        if in_place:
+            return features.select("_row.*", *names)
         return dataset.join(features.select(KEY, *names), KEY, "left")

@@ -1,6 +1,8 @@
 """Loading raw CSV lines into typed tables, with a quarantine for the lines that do not belong."""
 
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +13,15 @@ from riskloom.errors import SchemaError
 from riskloom.functions.sql_text import count_nulls
 from riskloom.operators.columns import union_all
 from riskloom.schema import AMOUNT, KEY, LABEL, PRODUCT, SPLIT, TIME
+from riskloom.session import concurrently
 from riskloom.sources.csv_lines import is_header, is_record, line_fields, parse_records, read_lines
-from riskloom.sources.inputs import IDENTITY_SCHEMAS, TRANSACTION_SCHEMAS, normalize_names
+from riskloom.sources.inputs import (
+    IDENTITY_SCHEMAS,
+    INPUT_NAMES,
+    TRANSACTION_SCHEMAS,
+    normalize_names,
+    read_input,
+)
 from riskloom.sources.outputs import current_version, write_tables
 from riskloom.sources.scratch import materialize, materialize_columnar
 
@@ -20,19 +29,25 @@ LOADED = "loaded"
 REPEAT = "repeat"
 MALFORMED = "malformed"
 QUARANTINE = "quarantine"
+STATUSES = "statuses"
 
 # A record is useless without these, where its schema has them.
 REQUIRED_COLUMNS = [KEY, LABEL, TIME, AMOUNT, PRODUCT]
 
 _LINE = ["line_id", SPLIT]
+_SCHEMAS = {"transaction": TRANSACTION_SCHEMAS, "identity": IDENTITY_SCHEMAS}
 
 
 class Ingested(NamedTuple):
-    """The typed table of each split, the quarantined lines, and every record's status."""
+    """The typed table of each split, the quarantined lines, and every record's status.
+
+    ``parsed`` has each split's usable records, repeats included, with their ``line_id``.
+    """
 
     tables: dict[str, DataFrame]
     quarantine: DataFrame
     statuses: DataFrame
+    parsed: dict[str, DataFrame]
 
 
 def check_headers(lines: DataFrame, schemas: Mapping[str, StructType]) -> None:
@@ -53,62 +68,96 @@ def _is_usable(schema: StructType) -> Column:
     return usable & F.col(LABEL).isin(0, 1) if LABEL in schema.names else usable
 
 
-def record_statuses(records: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+def _usable_records(records: DataFrame, split: str, schema: StructType) -> DataFrame:
+    """Parse a split's records once, into a stored table from which the usable ones are read."""
+    parsed = materialize_columnar(parse_records(records.where(F.col(SPLIT) == split), schema))
+    return parsed.where(_is_usable(schema)).drop("fits_schema")
+
+
+def record_statuses(records: DataFrame, parsed: Mapping[str, DataFrame]) -> DataFrame:
     """``(line_id, split_name, status, transaction_id)``; the first good line of a key is loaded."""
-    keyed = [
-        parse_records(records.where(F.col(SPLIT) == split), schema).select(
-            "line_id", F.lit(split).alias(SPLIT), F.when(_is_usable(schema), F.col(KEY)).alias(KEY)
-        )
-        for split, schema in schemas.items()
-    ]
-    strays = records.where(~F.col(SPLIT).isin(list(schemas)))
-    keyed.append(strays.select("line_id", SPLIT, F.lit(None).cast("long").alias(KEY)))
-    keys = materialize(union_all(keyed))
+    keys = union_all(
+        table.select("line_id", F.lit(split).alias(SPLIT), KEY) for split, table in parsed.items()
+    )
     # Joining back on the unique line, not on the key, keeps a much repeated key off one task.
     firsts = keys.groupBy(SPLIT, KEY).agg(F.min("line_id").alias("line_id"))
     status = (
         F.when(F.col(KEY).isNull(), MALFORMED).when(F.col("is_first"), LOADED).otherwise(REPEAT)
     )
-    marked = keys.join(firsts.select(*_LINE, F.lit(True).alias("is_first")), _LINE, "left")
-    return marked.select(*_LINE, status.alias("status"), KEY)
+    return (
+        records.select(*_LINE)
+        .join(keys, _LINE, "left")
+        .join(firsts.select(*_LINE, F.lit(True).alias("is_first")), _LINE, "left")
+        .select(*_LINE, status.alias("status"), KEY)
+    )
 
 
 def sort_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> Ingested:
     """Sort lines into one typed table per split and a quarantine of malformed and repeated ones.
 
-    Statuses are settled on keys alone, so only the rejected line ids have to meet the raw text.
+    Statuses are settled on keys alone, so only the rejected line ids have to meet the wide rows.
     """
     check_headers(lines, schemas)
     records = lines.where(is_record())
-    statuses = materialize(record_statuses(records, schemas))
+    jobs = [partial(_usable_records, records, *entry) for entry in schemas.items()]
+    parsed = dict(zip(schemas, concurrently(lines.sparkSession, jobs)))
+    statuses = materialize(record_statuses(records, parsed))
     rejected = materialize_columnar(statuses.where(F.col("status") != LOADED).drop(KEY))
-    accepted = records.join(rejected, _LINE, "left_anti")
-    parsed = {
-        split: parse_records(accepted.where(F.col(SPLIT) == split), schema)
-        for split, schema in schemas.items()
-    }
-    tables = {split: table.drop("line_id", "fits_schema") for split, table in parsed.items()}
-    return Ingested(tables, records.join(rejected, _LINE), statuses)
+
+    def accepted(split: str) -> DataFrame:
+        own = rejected.where(F.col(SPLIT) == split)
+        return parsed[split].join(own, "line_id", "left_anti").drop("line_id")
+
+    tables = {split: accepted(split) for split in schemas}
+    return Ingested(tables, records.join(rejected, _LINE), statuses, parsed)
 
 
 def ingest(lines: DataFrame, schemas: Mapping[str, StructType], output: str) -> Ingested:
     """Publish a table per split and the ``quarantine``, and return them as written."""
-    tables, quarantine, statuses = sort_lines(lines, schemas)
-    written = write_tables({**tables, QUARANTINE: quarantine}, output)
-    return Ingested({split: written[split] for split in schemas}, written[QUARANTINE], statuses)
+    result = sort_lines(lines, schemas)
+    written = write_tables({**result.tables, QUARANTINE: result.quarantine}, output)
+    return result._replace(quarantine=written.pop(QUARANTINE), tables=written)
 
 
-def ingest_files(spark: SparkSession, csv_dir: str, output: str) -> str:
+def ingest_files(spark: SparkSession, locations: Mapping[str, str], output: str) -> str:
     """Publish a data folder for the other jobs from four raw CSV inputs, and return its path.
 
-    ``csv_dir`` holds ``train_transaction.csv``, ``train_identity.csv`` and the same for test,
-    each a file or a folder of files.
+    ``locations`` gives a file or a folder of files for each of ``INPUT_NAMES``. Beside the typed
+    tables, the folder gets a ``quarantine`` and the ``statuses`` of all records by file and line.
     """
-    tables = {}
-    for kind, schemas in (("transaction", TRANSACTION_SCHEMAS), ("identity", IDENTITY_SCHEMAS)):
-        lines = (read_lines(spark, f"{csv_dir}/{split}_{kind}.csv", split) for split in schemas)
-        typed, quarantine, _ = sort_lines(union_all(lines), schemas)
-        tables |= {f"{split}_{kind}.parquet": table for split, table in typed.items()}
-        tables[f"{kind}_{QUARANTINE}.parquet"] = quarantine
-    write_tables(tables, output)
+
+    def load(kind: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+        schemas, place = _SCHEMAS[kind], ["file_name", "line_no", "status"]
+        lines = union_all(read_lines(spark, locations[f"{name}_{kind}"], name) for name in schemas)
+        result = sort_lines(lines, schemas)
+        input_name = F.concat(SPLIT, F.lit(f"_{kind}")).alias("input_name")
+        return (
+            {f"{split}_{kind}": table for split, table in result.tables.items()},
+            result.quarantine.select(input_name, *place, "line_text"),
+            result.statuses.join(lines, _LINE).select(input_name, *place, KEY),
+        )
+
+    typed, quarantines, statuses = zip(*concurrently(spark, [partial(load, k) for k in _SCHEMAS]))
+    tables = ChainMap(*typed, {QUARANTINE: union_all(quarantines), STATUSES: union_all(statuses)})
+    write_tables({f"{name}.parquet": table for name, table in tables.items()}, output)
     return current_version(spark, output)
+
+
+def line_report(spark: SparkSession, data_dir: str, shown: Sequence[str]) -> DataFrame:
+    """What became of each record that ``ingest_files`` read for a data folder.
+
+    A loaded record also has its key, the ``shown`` values and its ``null_fields``, as written.
+    """
+
+    def values(name: str) -> DataFrame:
+        table = read_input(spark, data_dir, name)
+        own = [column for column in shown if column in table.columns]
+        n_nulls = count_nulls(table.columns).alias("null_fields")
+        return table.select(F.lit(name).alias("input_name"), KEY, *own, n_nulls)
+
+    unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+    statuses, is_loaded = read_input(spark, data_dir, STATUSES), F.col("status") == LOADED
+    written = reduce(unite, map(values, INPUT_NAMES))
+    loaded = statuses.where(is_loaded).join(written, ["input_name", KEY])
+    report = unite(loaded, statuses.where(~is_loaded).drop(KEY))
+    return report.select(*statuses.columns, *shown, "null_fields")

@@ -1,4 +1,4 @@
-"""The exploratory report on the labelled payments, from a single scan of them."""
+"""The exploratory reports on the payments, each from a single scan of them."""
 
 from functools import partial
 
@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import percent
-from riskloom.operators.levels import category_summary, column_roles, level_counts
+from riskloom.operators.columns import without
+from riskloom.operators.distributions import histograms_of_counts, kernel_density
+from riskloom.operators.levels import category_summary, column_roles, level_counts, rare_levels
 from riskloom.operators.outliers import with_fences, with_outlier_share
-from riskloom.operators.summaries import percentiles, sample_deviations
-from riskloom.schema import LABEL
+from riskloom.operators.summaries import describe, number_counts, percentiles, sample_deviations
+from riskloom.schema import KEY, LABEL, SPLIT
 from riskloom.sources.inputs import read_payments
-from riskloom.sources.outputs import write_tables
+from riskloom.sources.outputs import read_splits, write_tables
 from riskloom.sources.scratch import materialize
 
 PROFILE_PERCENTS = [1, 5, 25, 50, 75, 95, 99]
+DISTRIBUTION_PERCENTS = [5, 10, 20, 25, 30, 40, 50, 60, 70, 75, 80, 90, 95, 99]
+DISTRIBUTION_BINS = 20
 
 
 def class_balance(df: DataFrame) -> DataFrame:
@@ -66,3 +70,27 @@ def profile(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFr
         "percentiles": summary.join(sample_deviations(numbers), "column_name"),
     }
     return write_tables(reports, output)
+
+
+def report_distributions(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+    """Publish how the values of the prepared tables at ``source`` are distributed.
+
+    ``summaries`` and ``histograms`` cover each split's numeric columns but the key and the label.
+    ``rare_ratio_summary`` and ``rare_ratio_density`` show how the share of rare levels is spread
+    over train's categorical input columns.
+    """
+    per_split = read_splits(spark, source).map(
+        lambda table: level_counts(table, without(table.columns, [KEY])).drop("level")
+    )
+    counts, name = materialize(per_split.stacked()), F.col("column_name")
+    numbers = counts.where(~F.col("is_text") & (name != LABEL))
+    train_inputs = counts.where((F.col(SPLIT) == "train") & ~name.isin("day", "hour"))
+    ratios = materialize(rare_levels(train_inputs).select("cut_bp", "rare_ratio"))
+    ratio_counts = materialize(number_counts(ratios, ["rare_ratio"]))
+    reports = {
+        "summaries": describe(numbers, DISTRIBUTION_PERCENTS, by=[SPLIT]),
+        "histograms": histograms_of_counts(numbers, DISTRIBUTION_BINS, by=[SPLIT]),
+        "rare_ratio_summary": describe(ratio_counts, DISTRIBUTION_PERCENTS),
+        "rare_ratio_density": kernel_density(ratios, "rare_ratio", ["cut_bp"]),
+    }
+    return write_tables(reports, output)

@@ -28,15 +28,19 @@ from riskloom.sources.outputs import current_version, new_version
 from riskloom.sources.scratch import materialize, materialize_columnar
 
 
-def fit_preparation(
-    train: Payments, commercial_domains: Sequence[str] = COMMERCIAL_DOMAINS, with_gap: bool = True
+def prepared_table(payments: Payments) -> DataFrame:
+    """Checked payments joined to their identity data, with day and hour, stored for many reads."""
+    check_unique_key(payments._asdict(), KEY)
+    return materialize_columnar(with_day_and_hour(payments.spread().joined()))
+
+
+def fit_encoding_steps(
+    prepared: DataFrame, commercial_domains: Sequence[str], with_gap: bool = True
 ) -> tuple[list[FittedStep], DataFrame]:
-    """Learn the steps from joined to encoded payments; return them and the encoded train table.
+    """Learn the steps from prepared to encoded payments; return them and the encoded table.
 
     That table is the one that the first three stages publish for train.
     """
-    check_unique_key(train._asdict(), KEY)
-    prepared = materialize_columnar(with_day_and_hour(train.spread().joined()))
     cleaning = fit_cleaning(prepared)
     cleaned = cleaning.transform(prepared)
     components, derived = concurrently(
@@ -62,7 +66,7 @@ def fit_scorer(
     with_gap: bool = True,
 ) -> PipelineModel:
     """Learn preparation and model from all labelled payments. Leave out the gap for streams."""
-    steps, encoded = fit_preparation(train, commercial_domains, with_gap)
+    steps, encoded = fit_encoding_steps(prepared_table(train), commercial_domains, with_gap)
     assemble = AssembleFeatures(feature_names(encoded))
     return PipelineModel([*steps, assemble, fit(learner, assemble.transform(encoded), seed)])
 

@@ -32,6 +32,8 @@ from riskloom.splits import Splits
 
 log = logging.getLogger(__name__)
 
+_SUMMARY_SCHEMA = "section string, item_no int, item string, value double"
+
 
 class Holdout(NamedTuple):
     """Assembled train rows with a random quarter set aside, and the names of their features."""
@@ -168,6 +170,51 @@ def tune_train_and_score(
     return Splits(train_scores, write_scores(test_scores, f"{output}/scores", encoded.test.count()))
 
 
+def _summary(settings: Boosting, reports: Mapping[str, DataFrame]) -> DataFrame:
+    """A model's settings and main results as ``(section, item_no, item, value)``."""
+
+    def section(name: str, row: DataFrame, items: Sequence[str]) -> DataFrame:
+        entries = (
+            F.struct(F.lit(number), F.lit(item), F.col(item).cast("double").alias("value"))
+            for number, item in enumerate(items, 1)
+        )
+        return row.select(F.lit(name), F.inline(F.array(*entries)))
+
+    means = reports["cross_validation"].where(F.col("fold") == "mean")
+    valid = reports["holdout_metrics"].where(F.col(SUBSET) == VALID)
+    point = [
+        ("setting", number, name, float(getattr(settings, name)))
+        for number, name in enumerate(SEARCH_GRID, 1)
+    ]
+    return union_all(
+        [
+            small_table(valid.sparkSession, point, _SUMMARY_SCHEMA),
+            section("cv", means, ["accuracy", "f1", "auc"]),
+            section(VALID, valid, ["recall_score", "f1_score", "auc"]),
+            reports["top_features"].select(F.lit("importance"), "*"),
+        ]
+    )
+
+
+def report_tuning_gain(
+    holdout: Holdout,
+    output: str,
+    candidates: Sequence[Boosting] | None = None,
+    untuned: Boosting = DEEP_BOOSTING,
+) -> dict[str, DataFrame]:
+    """Publish a ``search``, and as ``gain`` the results of its winner beside the untuned ones."""
+    seed = holdout.seed
+    results, best = search(candidates or draw_candidates(seed), holdout.fit_rows, seed)
+
+    def summarize(name: str, settings: Boosting) -> DataFrame:
+        reports, _ = _judge(holdout, settings)
+        return _summary(settings, reports).select(F.lit(name).alias("model_name"), "*")
+
+    jobs = [partial(summarize, "untuned", untuned), partial(summarize, "tuned", best)]
+    gain = union_all(concurrently(holdout.rows.sparkSession, jobs))
+    return write_tables({"search": results, "gain": gain}, output)
+
+
 def read_best_settings(spark: SparkSession, location: str) -> Boosting:
     """The grid point that won the search of ``tune_train_and_score`` at this output location."""
     best = read_table(spark, f"{location}/reports", "best_settings").select(*SEARCH_GRID).first()

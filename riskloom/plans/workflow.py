@@ -11,6 +11,7 @@ from riskloom.plans.encode import encode_features
 from riskloom.plans.features import engineer_features
 from riskloom.plans.prepare import prepare
 from riskloom.plans.train import train_and_score
+from riskloom.sources.inputs import fingerprint
 from riskloom.sources.outputs import current_version, made_with
 
 log = logging.getLogger(__name__)
@@ -31,8 +32,8 @@ def run_stages(
 
     Each stage publishes to ``<work_dir>/<stage>`` and reads what the one before published. A
     stage is skipped if it was finished from the same input version with the same settings, so a
-    restart redoes only what is unfinished or out of date. Input tables are known by their
-    location: after changing them in place, use a new ``work_dir``.
+    restart redoes only what is unfinished or out of date. The version of the input tables is
+    a fingerprint of their files, so changing them in place makes all stages out of date.
     """
     jobs = [
         (prepare, {}),
@@ -40,7 +41,7 @@ def run_stages(
         (encode_features, {}),
         (train_and_score, {"learner": learner, "seed": seed}),
     ]
-    source = source_version = data_dir
+    source, source_version = data_dir, f"{data_dir} ({fingerprint(spark, data_dir)})"
     for stage, (job, settings) in zip(STAGES[: STAGES.index(stop_after) + 1], jobs):
         output, recipe = f"{work_dir}/{stage}", f"from {source_version} with {settings}"
         if made_with(spark, output, recipe):

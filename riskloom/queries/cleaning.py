@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from riskloom.operators import outliers
 from riskloom.operators.columns import DropColumns, column_position, numeric_columns, small_table
 from riskloom.operators.correlation import correlations
-from riskloom.operators.levels import NUMERIC, column_roles, numeric_role_columns
+from riskloom.operators.levels import NUMERIC, column_roles
 from riskloom.operators.missing import check_no_nulls, missing_counts
 from riskloom.operators.outliers import CapOutliers, collect_fences, exact_fences, outlier_cells
-from riskloom.operators.sketches import estimate_percentiles
+from riskloom.operators.sketches import estimate_percentiles, estimate_roles
 from riskloom.operators.summaries import aggregate_columns, number_counts
 from riskloom.plans import clean
 from riskloom.plans.prepare import prepare
@@ -99,7 +99,11 @@ def approx_cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's r for every pair of numeric-role columns, over the rows that have both."""
     payments = read_payments(spark, data_dir)
-    columns = numeric_role_columns(payments.per_column(number_counts), payments.columns)
+    estimates = payments.per_column(
+        lambda table, columns: estimate_roles(table, numeric_columns(table, columns))
+    )
+    roles = dict(estimates.select("column_name", "role").collect())
+    columns = [name for name in payments.columns if roles.get(name) == NUMERIC]
     return correlations(payments.spread().joined(), columns)
 
 

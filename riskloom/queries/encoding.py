@@ -13,6 +13,7 @@ from riskloom.operators.missing import fill_sentinel
 from riskloom.operators.summaries import aggregate_columns
 from riskloom.plans import encode
 from riskloom.plans.workflow import run_stages
+from riskloom.queries.features import SAMPLE_DOMAINS
 from riskloom.schema import KEY, MAIL_COLUMNS, SPLIT
 from riskloom.sources.inputs import joined_splits, read_both_payments
 from riskloom.sources.outputs import write_splits
@@ -57,7 +58,9 @@ def schema_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first three stages, and give the mean of each new column in each split."""
     work_dir = scratch_location(spark, "stages")
-    features = run_stages(spark, data_dir, work_dir, stop_after="features")
+    features = run_stages(
+        spark, data_dir, work_dir, commercial_domains=SAMPLE_DOMAINS, stop_after="features"
+    )
     encoded = encode.encode_features(spark, features, f"{work_dir}/encoded")
     new_columns = [
         (dummy.stored_name, dummy.column, dummy.name, "one_hot")

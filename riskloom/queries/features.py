@@ -21,6 +21,9 @@ from riskloom.sources.outputs import read_splits
 from riskloom.sources.scratch import scratch_location
 from riskloom.splits import Splits
 
+# The large mail providers of the sample data, which the ready-made queries count as commercial.
+SAMPLE_DOMAINS = ("postwren.example", "mailfern.example", "inkpost.example")
+
 
 def _filled_joined(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Splits:
     joined = Splits(*(payments.joined() for payments in read_both_payments(spark, data_dir)))
@@ -51,7 +54,7 @@ def product_address_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def email_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider and type of each payment's two mail domains."""
     payments = read_transaction_splits(spark, data_dir, *MAIL_COLUMNS).stacked()
-    return payments.withColumns(derived.mail_features()).drop(*MAIL_COLUMNS)
+    return payments.withColumns(derived.mail_features(SAMPLE_DOMAINS)).drop(*MAIL_COLUMNS)
 
 
 def device_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +120,9 @@ def apply_train_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first two stages, and show each payment's derived features as written."""
-    location = run_stages(spark, data_dir, scratch_location(spark, "stages"), stop_after="features")
+    work_dir = scratch_location(spark, "stages")
+    location = run_stages(
+        spark, data_dir, work_dir, commercial_domains=SAMPLE_DOMAINS, stop_after="features"
+    )
     length = euclidean_length(COMPONENT_NAMES).alias("pca_norm")
     return read_splits(spark, location).stacked().select(SPLIT, KEY, length, *derived.FEATURE_NAMES)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql_text import count_nulls
 from riskloom.operators.columns import union_all
 from riskloom.plans import merge
-from riskloom.plans.ingest import LOADED, MALFORMED, REPEAT, ingest
+from riskloom.plans.ingest import ingest
 from riskloom.plans.prepare import prepare
 from riskloom.schema import AMOUNT, DELIVERY, DEVICE_COLUMNS, KEY, LABEL, PRODUCT, SPLIT, TIME
-from riskloom.sources.csv_lines import infer_columns, parse_records
+from riskloom.sources.csv_lines import infer_columns
 from riskloom.sources.csv_tables import publish_csv
 from riskloom.sources.inputs import (
     IDENTITY_SCHEMAS,
@@ -36,21 +36,15 @@ def _with_null_fields(df: DataFrame) -> DataFrame:
 
 def _ingest_report(lines: DataFrame, schemas: dict, shown: Sequence[str]) -> DataFrame:
     """Ingest lines and list every record: its status and, unless malformed, some of its values."""
-    tables, quarantine, statuses = ingest(
-        lines, schemas, scratch_location(lines.sparkSession, "ingested")
-    )
-    status, columns = F.col("status"), ["line_id", SPLIT, "status", KEY, *shown, "null_fields"]
-    loaded = Splits(**tables).map(_with_null_fields).stacked()
-    loaded = loaded.join(statuses.where(status == LOADED), [SPLIT, KEY]).select(columns)
-    repeats = {
-        split: parse_records(quarantine.where((status == REPEAT) & (F.col(SPLIT) == split)), schema)
-        .drop("fits_schema")
-        .withColumn("status", F.lit(REPEAT))
-        for split, schema in schemas.items()
-    }
-    repeated = Splits(**repeats).map(_with_null_fields).stacked().select(columns)
-    malformed = quarantine.where(status == MALFORMED).select("line_id", SPLIT, "status")
-    return loaded.unionByName(repeated).unionByName(malformed, allowMissingColumns=True)
+    result = ingest(lines, schemas, scratch_location(lines.sparkSession, "ingested"))
+
+    def values(table: DataFrame) -> DataFrame:
+        own = [name for name in shown if name in table.columns]
+        return table.select("line_id", *own, count_nulls(table.columns).alias("null_fields"))
+
+    parsed = Splits(**result.parsed).map(values).stacked()
+    report = result.statuses.join(parsed, ["line_id", SPLIT], "left")
+    return report.select(*result.statuses.columns, *shown, "null_fields")
 
 
 def ingest_transaction_csv(spark: SparkSession, data_dir: str) -> DataFrame:

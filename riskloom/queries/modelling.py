@@ -1,16 +1,21 @@
 """Training, comparing, tuning and applying fraud models, each starting from the input tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models import diagnostics, learners, validation
 from riskloom.models.learners import DEEP_BOOSTING, DEFAULT_SEED, Boosting, Learner
 from riskloom.models.training import AssembleFeatures, feature_names
+from riskloom.operators import metrics
 from riskloom.operators.metrics import CLASS_SCORES, CONFUSION_CELLS
-from riskloom.operators.sampling import SUBSET
+from riskloom.operators.sampling import SUBSET, VALID
 from riskloom.plans import scorer, train
+from riskloom.plans.backtest import backtest
 from riskloom.plans.train import Holdout
 from riskloom.plans.workflow import run_stages
+from riskloom.queries.features import SAMPLE_DOMAINS
 from riskloom.schema import KEY, LABEL, SPLIT
 from riskloom.sources.csv_tables import read_scores
 from riskloom.sources.inputs import read_payments
@@ -21,9 +26,12 @@ TUNED_BOOSTING = Boosting(
     n_rounds=200, max_depth=3, learning_rate=0.2, row_share=0.8, feature_share=0.6
 )
 
+_run_stages = partial(run_stages, commercial_domains=SAMPLE_DOMAINS)
+
 
 def _encoded_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, encoded = scorer.fit_preparation(read_payments(spark, data_dir))
+    prepared = scorer.prepared_table(read_payments(spark, data_dir))
+    _, encoded = scorer.fit_encoding_steps(prepared, SAMPLE_DOMAINS)
     return encoded
 
 
@@ -89,6 +97,25 @@ def holdout_report(
     return reports["metrics"].select("model_name", SUBSET, *shown)
 
 
+def tuning_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings, five-fold and holdout scores and top features, untuned and after a full search."""
+    output = scratch_location(spark, "gain")
+    return train.report_tuning_gain(_holdout(spark, data_dir), output)["gain"]
+
+
+def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out fraud that the untuned model catches, and its false alarms, at every cut."""
+    held_out = boosted_trees_deep(spark, data_dir).where(F.col(SUBSET) == VALID)
+    curve = metrics.threshold_curve(held_out, LABEL, "probability")
+    return curve.withColumnRenamed("n_rows", "n_valid")
+
+
+def backtest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the last three quarters of the train period, each learned from the time before."""
+    output = scratch_location(spark, "backtest")
+    return backtest(spark, data_dir, output, commercial_domains=SAMPLE_DOMAINS)["scores"]
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen features that the untuned model relies on most."""
     holdout = _holdout(spark, data_dir)
@@ -104,7 +131,8 @@ def loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a scorer learned from train, then load it and score the test payments."""
     location = scratch_location(spark, "scorer")
-    scorer.save_scorer(spark, scorer.fit_scorer(read_payments(spark, data_dir)), location)
+    fitted = scorer.fit_scorer(read_payments(spark, data_dir), commercial_domains=SAMPLE_DOMAINS)
+    scorer.save_scorer(spark, fitted, location)
     return scorer.score_payments(
         scorer.load_scorer(spark, location),
         read_payments(spark, data_dir, "test"),
@@ -115,13 +143,13 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run two stages, stop, resume to the end, and return the score file."""
     work_dir = scratch_location(spark, "stages")
-    run_stages(spark, data_dir, work_dir, stop_after="features")
-    return read_scores(spark, run_stages(spark, data_dir, work_dir))
+    _run_stages(spark, data_dir, work_dir, stop_after="features")
+    return read_scores(spark, _run_stages(spark, data_dir, work_dir))
 
 
 def tune_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages with a search for the best settings, and return every payment's score."""
     work_dir = scratch_location(spark, "stages")
-    encoded = run_stages(spark, data_dir, work_dir, stop_after="encoded")
+    encoded = _run_stages(spark, data_dir, work_dir, stop_after="encoded")
     scores = train.tune_train_and_score(spark, encoded, f"{work_dir}/tuned").stacked()
     return scores.select(SPLIT, KEY, LABEL, F.coalesce(SUBSET, SPLIT).alias(SUBSET), "probability")

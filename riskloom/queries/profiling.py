@@ -1,15 +1,24 @@
 """What the columns hold: shape, roles, levels, percentiles and distributions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import literal_array
 from riskloom.operators import distributions, levels, sketches
-from riskloom.operators.columns import column_position
+from riskloom.operators.columns import column_position, without
+from riskloom.operators.drift import column_drift
 from riskloom.operators.missing import missing_counts
 from riskloom.operators.ordering import head_and_tail
 from riskloom.operators.summaries import describe, number_counts, percentile_name
-from riskloom.plans.profile import PROFILE_PERCENTS, profile
+from riskloom.plans.prepare import prepare, with_day_and_hour
+from riskloom.plans.profile import (
+    DISTRIBUTION_BINS,
+    PROFILE_PERCENTS,
+    profile,
+    report_distributions,
+)
 from riskloom.schema import AMOUNT, DEVICE_COLUMNS, KEY, LABEL, MAIL_COLUMNS, PRODUCT, SPLIT, TIME
 from riskloom.sources.inputs import (
     Payments,
@@ -122,18 +131,22 @@ def approx_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_payments(spark, data_dir).per_column(sketches.estimate_roles)
 
 
-def _train_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(read_payments(spark, data_dir).per_column(levels.level_counts))
+def _category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    def counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+        roles = (levels.CATEGORICAL, levels.NUMERIC_CATEGORICAL)
+        return levels.level_counts(table, sketches.columns_with_role(table, columns, *roles))
+
+    return materialize(read_payments(spark, data_dir).per_column(counts))
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of every level of every categorical column."""
-    return levels.category_summary(_train_level_counts(spark, data_dir))
+    return levels.category_summary(_category_counts(spark, data_dir))
 
 
 def rare_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each categorical column's levels are very rare."""
-    return levels.rare_levels(_train_level_counts(spark, data_dir), RARE_CUTS_BP)
+    return levels.rare_levels(_category_counts(spark, data_dir), RARE_CUTS_BP)
 
 
 def rare_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +172,28 @@ def compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = read_both_payments(spark, data_dir)
     tables = (payments.joined().select(DRIFT_COLUMNS) for payments in (train, test))
     return levels.compare_levels(*tables, DRIFT_COLUMNS)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All prepared columns, ranked by how far their distribution moved from train to test."""
+
+    def counts(payments: Payments) -> DataFrame:
+        prepared = payments._replace(transactions=with_day_and_hour(payments.transactions))
+        return prepared.per_column(
+            lambda table, columns: levels.level_counts(table, without(columns, [KEY, LABEL]))
+        )
+
+    return column_drift(Splits(*map(counts, read_both_payments(spark, data_dir))).stacked())
+
+
+def distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the distribution report, and give each numeric column's summary and bin counts."""
+    work_dir, keys = scratch_location(spark, "distributions"), [SPLIT, "column_name"]
+    prepare(spark, data_dir, f"{work_dir}/prepared")
+    reports = report_distributions(spark, f"{work_dir}/prepared", f"{work_dir}/report")
+    counts = {
+        f"bin_{number}": F.sum(F.when(F.col("bin_no") == number, F.col("n_rows")))
+        for number in range(1, DISTRIBUTION_BINS + 1)
+    }
+    bins = reports["histograms"].groupBy(*keys).agg(*(n.alias(name) for name, n in counts.items()))
+    return reports["summaries"].join(bins, keys, "left").fillna(0, list(counts))

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import euclidean_length
+from riskloom.operators.columns import family
 from riskloom.operators.components import Standardize, explained_variance
 from riskloom.operators.missing import fill_sentinel
-from riskloom.plans.features import COMPONENT_NAMES, fit_v_components
+from riskloom.plans.clean import fit_cleaning
+from riskloom.plans.features import COMPONENT_NAMES, N_COMPONENTS, V_BLOCK, fit_v_components
+from riskloom.plans.scorer import prepared_table
 from riskloom.schema import KEY, SPLIT, V_COLUMNS
-from riskloom.sources.inputs import read_transaction_splits, read_transactions, spread
+from riskloom.sources.inputs import (
+    read_payments,
+    read_transaction_splits,
+    read_transactions,
+    spread,
+)
 from riskloom.sources.outputs import write_splits
 from riskloom.sources.scratch import scratch_location
 
@@ -34,6 +42,17 @@ def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained_variance(_with_block_filled(read_transactions(spark, data_dir)), V_COLUMNS)
 
 
+def retained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same curve for the block that cleaning leaves, marking the components that are kept."""
+    prepared = prepared_table(read_payments(spark, data_dir))
+    cleaned = fit_cleaning(prepared).transform(prepared)
+    block = family(cleaned.columns, V_BLOCK)
+    kept = (F.col("basis") == "standardized") & (F.col("component") <= N_COMPONENTS)
+    n_columns = F.lit(len(block)).alias("n_columns")
+    curve = explained_variance(cleaned, block)
+    return curve.select("basis", "component", n_columns, "cumulative_ratio", kept.alias("kept"))
+
+
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both splits with the block replaced by train's 32 components, and show those."""
     filled = read_transaction_splits(spark, data_dir).map(_with_block_filled)

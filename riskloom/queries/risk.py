@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import SENTINEL_TEXT
 from riskloom.functions.time import cycle_hour, hour_group
 from riskloom.operators.columns import numeric_columns
 from riskloom.operators.distributions import histograms, kernel_density
-from riskloom.operators.levels import label_rates, level_counts, means_by_class
+from riskloom.operators.levels import NUMERIC, label_rates, means_by_class
 from riskloom.operators.ordering import (
     first_rank_where,
     rank_slice,
     top_per_group,
     with_row_position,
 )
+from riskloom.operators.sketches import columns_with_role
 from riskloom.plans import profile
 from riskloom.plans.prepare import with_day_and_hour
 from riskloom.queries.profiling import FLAG_COLUMNS
@@ -38,10 +39,12 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of every numeric-role column among honest and among fraudulent payments."""
-    counts = read_payments(spark, data_dir).per_column(
-        lambda table, columns: level_counts(table, numeric_columns(table, columns), label=LABEL)
-    )
-    return means_by_class(materialize(counts.drop("level")), LABEL)
+
+    def means(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+        numeric = columns_with_role(table, numeric_columns(table, columns), NUMERIC)
+        return means_by_class(table, numeric, LABEL)
+
+    return read_payments(spark, data_dir).per_column(means)
 
 
 def _fraud_rates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -78,9 +81,11 @@ def density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histograms of the billing region for the same three groups as the smooth distributions."""
-    regions = _regions_by_group(spark, data_dir)
-    return histograms(regions, {"addr1": REGION_BINS}, ["group_name"]).drop("column_name")
+    """Histograms of the billing region, with a ``density`` on the scale of the smooth curves."""
+    bins = histograms(_regions_by_group(spark, data_dir), {"addr1": REGION_BINS}, ["group_name"])
+    share = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("group_name"))
+    density = F.try_divide(share, F.col("bin_high") - F.col("bin_low"))
+    return bins.drop("column_name").withColumn("density", density)
 
 
 def top_risk_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ SELECT group_name, point_no, grid_value, h AS bandwidth,
     avg(exp(-pow((grid_value - addr1) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density
 FROM grid JOIN {_REGIONS} USING (group_name) GROUP BY ALL"""
 
-REGION_HISTOGRAM_BY_CLASS = histogram_sql(_REGIONS, "group_name", "addr1", 50)
+REGION_HISTOGRAM_BY_CLASS = f"""
+SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY group_name) / (bin_high - bin_low) AS density
+FROM ({histogram_sql(_REGIONS, "group_name", "addr1", 50)})"""
 
 TOP_RISK_DOMAINS = """
 SELECT column_name,

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.checks import conform
 from riskloom.plans.scorer import fit_scorer, load_scorer, save_scorer
+from riskloom.queries.features import SAMPLE_DOMAINS
 from riskloom.schema import (
     AMOUNT,
     DELIVERY,
@@ -62,7 +63,8 @@ def stream_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a scorer learned from train, then load it and score every delivery of the feed."""
     saved, location = scratch_location(spark, "scorer"), scratch_location(spark, "scores")
-    save_scorer(spark, fit_scorer(read_payments(spark, data_dir), with_gap=False), saved)
+    train = read_payments(spark, data_dir)
+    save_scorer(spark, fit_scorer(train, commercial_domains=SAMPLE_DOMAINS, with_gap=False), saved)
     scores.start_scoring(
         load_scorer(spark, saved),
         _replayed_payments(spark, data_dir),

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
 
 from riskloom.errors import DataCheckError
-from riskloom.functions.sql_text import array_of, quoted
+from riskloom.functions.sql_text import double_array, literal, quoted
+from riskloom.operators.columns import columns_of_type
 from riskloom.sources.scratch import materialize, materialize_columnar
 
 # The ways in which raw files write a missing value.
@@ -31,24 +32,26 @@ def read_lines(spark: SparkSession, location: str, split_name: str) -> DataFrame
     """Read text files as a table of lines, numbered within each file.
 
     Large files are read in blocks by many tasks. Each numbers its own lines, and a table with
-    one row per block supplies how many came before.
+    one row per block supplies how many came before. Line ids follow the files' names.
     """
+    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     raw = spark.read.text(location, lineSep="\n").select(
         F.monotonically_increasing_id().alias("read_no"),
-        F.col("_metadata.file_path").alias("file_name"),
+        F.url_decode(escaped_name).alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
-    raw, n_lines = materialize(raw), F.col("n_lines")
-    in_file = Window.partitionBy("file_name").orderBy("block")
+    raw, n_lines, block = materialize(raw), F.col("n_lines"), ["file_name", "path", "block"]
+    in_file = Window.partitionBy("path").orderBy("block")
     blocks = (
-        raw.groupBy("file_name", "block")
+        raw.groupBy(*block)
         .agg(F.min("read_no").alias("first_read_no"), F.count("*").alias("n_lines"))
         .withColumn("before_in_file", F.sum(n_lines).over(in_file) - n_lines)
-        .withColumn("before", F.sum(n_lines).over(Window.orderBy("file_name", "block")) - n_lines)
+        .withColumn("before", F.sum(n_lines).over(Window.orderBy(*block)) - n_lines)
     )
     in_block = F.col("read_no") - F.col("first_read_no") + 1
-    return raw.join(blocks, ["file_name", "block"]).select(
+    return raw.join(blocks, block).select(
         (F.col("before") + in_block).alias("line_id"),
         F.lit(split_name).alias("split_name"),
         "file_name",
@@ -103,19 +106,13 @@ def _matches(patterns: Sequence[str]) -> Column:
     return F.concat(_record(), F.lit(",")).rlike(rf"\A{''.join(runs)}\z")
 
 
-def _in_range(schema: StructType) -> Column:
-    """Whether the well-formed numbers among ``fields`` are finite in their column's type."""
-    fractional = [
-        str(at) for at, field in enumerate(schema) if isinstance(field.dataType, FractionalType)
-    ]
-    in_range = F.forall(
-        array_of(fractional).cast("array<int>"),
-        lambda at: ~F.abs(F.get("fields", at).try_cast("double")).eqNullSafe(float("inf")),
-    )
+def _integers_in_range(schema: StructType) -> Column:
+    """Whether the well-formed integers among ``fields`` fit their column's type."""
+    in_range = F.lit(True)
     for at, field in enumerate(schema):
         if isinstance(field.dataType, IntegralType):
             text = F.get("fields", at)
-            in_range &= text.isNull() | text.try_cast(field.dataType).isNotNull()
+            in_range &= text.isin(MISSING_TOKENS) | text.try_cast(field.dataType).isNotNull()
     return in_range
 
 
@@ -124,14 +121,19 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     split = lines.select(
         "line_id",
         _matches([_field_pattern(field.dataType) for field in schema]).alias("well_formed"),
-        F.transform(line_fields(), _unless_missing).alias("fields"),
+        line_fields().alias("fields"),
     )
+    tokens = ", ".join(map(literal, MISSING_TOKENS))
     values = (
-        f"try_cast(get(fields, {at}) AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        f"try_cast(IF(get(fields, {at}) IN ({tokens}), NULL, get(fields, {at})) "
+        f"AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
         for at, field in enumerate(schema)
     )
-    checked = split.withColumn("fits_schema", F.col("well_formed") & _in_range(schema))
-    return checked.selectExpr("line_id", "fits_schema", *values)
+    checked = split.withColumn("fits_schema", F.col("well_formed") & _integers_in_range(schema))
+    typed = checked.selectExpr("line_id", "fits_schema", *values)
+    numbers = double_array(columns_of_type(typed, FractionalType))
+    overflows = F.greatest(F.array_max(numbers), -F.array_min(numbers)).eqNullSafe(float("inf"))
+    return typed.withColumn("fits_schema", F.col("fits_schema") & ~overflows)
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:

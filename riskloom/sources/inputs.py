@@ -5,12 +5,14 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators.checks import conform
 from riskloom.operators.columns import require_distinct, without
 from riskloom.schema import IDENTITY, KEY, LABEL, TEST_TRANSACTION, TRAIN_TRANSACTION
 from riskloom.splits import SPLIT_NAMES, Splits
 
+INPUT_NAMES = ["train_transaction", "train_identity", "test_transaction", "test_identity"]
 TRANSACTION_SCHEMAS = {"train": TRAIN_TRANSACTION, "test": TEST_TRANSACTION}
 IDENTITY_SCHEMAS = {"train": IDENTITY, "test": IDENTITY}
 
@@ -38,6 +40,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df if names == df.columns else df.toDF(*names)
 
 
+def fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A text that changes with the name, size or time of any file of the four payment tables."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load([f"{data_dir}/{name}.parquet" for name in INPUT_NAMES])
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return "{} files, {}".format(*listing.agg(F.count("*"), digest).first())
+
+
 def read_transactions(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """A split's payments, checked against their schema."""
     name = f"{split}_transaction"

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from riskloom.plans.workflow import run_stages
+from riskloom.queries.features import SAMPLE_DOMAINS
 from riskloom.session import build_session
 from tests.awkward import write_awkward_tables
 
@@ -40,16 +41,22 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     """400 labelled payments."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """4,000 labelled payments."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,5 +71,5 @@ def awkward_dir(tiny_dir, tmp_path_factory):
 def stages_dir(spark, awkward_dir, tmp_path_factory):
     """A work folder in which the first three stages have run on the awkward tables."""
     folder = str(tmp_path_factory.mktemp("stages"))
-    run_stages(spark, awkward_dir, folder, stop_after="encoded")
+    run_stages(spark, awkward_dir, folder, commercial_domains=SAMPLE_DOMAINS, stop_after="encoded")
     return folder

@@ -1,23 +1,29 @@
 """Saved scorers, in batch runs and on streams."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from riskloom.errors import SchemaError
 from riskloom.models.learners import Boosting
 from riskloom.operators.versions import latest_versions
 from riskloom.plans import scorer as scoring
+from riskloom.queries.features import SAMPLE_DOMAINS
 from riskloom.sources.csv_tables import read_scores
 from riskloom.sources.inputs import Payments, read_input, read_payments
 from riskloom.sources.outputs import read_splits
+from riskloom.sources.scratch import shared_folder
 from riskloom.streaming.feeds import replay
 from riskloom.streaming.scores import read_stream_scores, start_scoring
+from riskloom.streaming.tables import LiveTable
 from tests.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
 def fitted(spark, awkward_dir):
-    learner = Boosting(n_rounds=4, min_leaf_rows=1)
+    learner = Boosting(n_rounds=4)
     return scoring.fit_scorer(read_payments(spark, awkward_dir), learner, with_gap=False)
 
 
@@ -29,7 +35,8 @@ def reloaded(spark, fitted, tmp_path_factory):
 
 
 def test_a_scorer_learns_from_the_same_table_as_the_stages(spark, awkward_dir, stages_dir):
-    _, encoded = scoring.fit_preparation(read_payments(spark, awkward_dir))
+    prepared = scoring.prepared_table(read_payments(spark, awkward_dir))
+    _, encoded = scoring.fit_encoding_steps(prepared, SAMPLE_DOMAINS)
     staged = read_splits(spark, f"{stages_dir}/encoded").train
     assert_same_rows(encoded.toArrow(), staged.toArrow())
 
@@ -53,10 +60,25 @@ def test_rows_that_do_not_fit_the_saved_schema_are_refused(spark, awkward_dir, r
         scoring.score_payments(reloaded, test._replace(transactions=changed), str(tmp_path))
 
 
-def test_streamed_scores_equal_batch_scores(spark, awkward_dir, reloaded, tmp_path):
+def test_streamed_scores_survive_a_crash_leave_no_scratch_and_equal_batch_scores(
+    spark, awkward_dir, reloaded, tmp_path, monkeypatch
+):
     feeds = [read_input(spark, awkward_dir, f"{kind}_feed") for kind in ("transaction", "identity")]
-    stream, location = replay(feeds[0], str(tmp_path / "arrivals"), 2), str(tmp_path / "scores")
+    stream, location = replay(feeds[0], str(tmp_path / "arrivals"), 3), str(tmp_path / "scores")
+    write_batch, leftovers = LiveTable.write_batch, []
+
+    def write_and_crash_once(table, rows, batch_id):
+        write_batch(table, rows, batch_id)
+        scratch = list(Path(shared_folder(spark).removeprefix("file:")).iterdir())
+        leftovers.append((len(scratch), spark.sparkContext._jsc.getPersistentRDDs().size()))
+        if len(leftovers) == 1:
+            raise RuntimeError("stopped before the commit")
+
+    monkeypatch.setattr(LiveTable, "write_batch", write_and_crash_once)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        start_scoring(reloaded, stream, feeds[1], location).awaitTermination()
     start_scoring(reloaded, stream, feeds[1], location).awaitTermination()
+    assert len(leftovers) == 4 and leftovers[1] >= leftovers[2] >= leftovers[3]
     streamed = read_stream_scores(spark, location)
     delivered = feeds[0].select("delivery_id", "transaction_id", "transaction_amt").distinct()
     assert_same_rows(streamed.select(delivered.columns).toArrow(), delivered.toArrow())

@@ -3,14 +3,16 @@
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom import cli
 from riskloom.models.learners import Boosting
 from riskloom.plans.workflow import run_stages
+from riskloom.queries.features import SAMPLE_DOMAINS
 from riskloom.sources.csv_tables import read_scores
-from riskloom.sources.inputs import read_input
-from riskloom.sources.outputs import read_table
+from riskloom.sources.inputs import INPUT_NAMES, read_input
+from riskloom.sources.outputs import read_splits, read_table
 from tests.compare import assert_same_rows
 
 
@@ -43,6 +45,7 @@ def test_raw_files_become_a_data_folder_for_the_other_jobs(spark, tiny_dir, tmp_
 
 def test_a_restart_redoes_only_what_is_needed(spark, awkward_dir, stages_dir, tmp_path, capsys):
     command = ["run", "--data", awkward_dir, "--output", tmp_path, "--n-rounds", 3]
+    command += ["--commercial-domains", *SAMPLE_DOMAINS]
     run(capsys, *command, "--stop-after", "features")
     half_written = tmp_path / "encoded" / "v000001" / "train"
     spark.range(1).write.parquet(str(half_written))
@@ -51,7 +54,9 @@ def test_a_restart_redoes_only_what_is_needed(spark, awkward_dir, stages_dir, tm
     run(capsys, *command)
     assert versions(tmp_path) == {"prepared": 1, "features": 1, "encoded": 2, "scores": 1}
     restarted = sorted(read_scores(spark, str(tmp_path / "scores")).collect())
-    separate_run = run_stages(spark, awkward_dir, stages_dir, Boosting(n_rounds=3))
+    separate_run = run_stages(
+        spark, awkward_dir, stages_dir, Boosting(n_rounds=3), commercial_domains=SAMPLE_DOMAINS
+    )
     assert restarted == sorted(read_scores(spark, separate_run).collect())
     assert len(restarted) == 240
 
@@ -59,6 +64,19 @@ def test_a_restart_redoes_only_what_is_needed(spark, awkward_dir, stages_dir, tm
     assert versions(tmp_path) == {"prepared": 1, "features": 1, "encoded": 2, "scores": 2}
 
 
+def test_an_input_that_changes_in_place_is_read_again(spark, tiny_dir, tmp_path):
+    def test_rows():
+        prepared = run_stages(spark, str(tmp_path), str(tmp_path / "work"), stop_after="prepared")
+        return read_splits(spark, prepared).test.count()
+
+    tables = {name: pq.read_table(f"{tiny_dir}/{name}.parquet") for name in INPUT_NAMES}
+    for name, table in tables.items():
+        pq.write_table(table.slice(0, 100), tmp_path / f"{name}.parquet")
+    assert (test_rows(), test_rows(), versions(tmp_path / "work")) == (100, 100, {"prepared": 1})
+    pq.write_table(tables["test_transaction"], tmp_path / "test_transaction.parquet")
+    assert (test_rows(), versions(tmp_path / "work")) == (240, {"prepared": 2})
+
+
 def test_a_job_without_its_locations_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["score", "--data", "somewhere"])
