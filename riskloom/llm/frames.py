@@ -71,7 +71,10 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> Data
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files when it ends, not at some later collection."""
+    """Have Spark drop an action's shuffle files when it ends, not at some later collection.
+
+    This covers writes, and the collecting of DataFrames that are made inside the block.
+    """
     was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
     if was_off:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")

@@ -162,11 +162,9 @@ def write_hash_arrays(
         _write_arrays(_shard_arrays(keys, totals), f"{folder}/{name}")
         return pa.table({"shard": [shard], "name": [name], "summary": [summarize(totals)]})
 
-    shards = partials.groupBy("shard").applyInArrow(
-        write_shard, "shard long, name string, summary array<long>"
-    )
     with releasing_shuffles(spark):
-        written = shards.collect()
+        listing = "shard long, name string, summary array<long>"
+        written = partials.groupBy("shard").applyInArrow(write_shard, listing).collect()
     if not folder.startswith("file:"):
         spark.sparkContext.addFile(folder, recursive=True)
     summary = sum((np.array(row.summary) for row in written), summarize(np.zeros((0, width))))

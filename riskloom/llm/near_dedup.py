@@ -2,8 +2,8 @@
 
 1. Documents with the same shingle set become one node.
 2. Nodes fall into banded buckets, and each is compared with its bucket's centre alone: a star of
-   ``n - 1`` edges instead of all pairs. The centre is the smallest set, which has the least
-   besides whatever the bucket shares.
+   ``n - 1`` edges instead of all pairs. The centre is the member with the most bucket mates
+   over all bands, which estimates that it is the most similar to the others.
 3. Where a star leaves a bucket in several components, its members could still be linked with
    each other. An exact prefix filter finds those links, so that no bucket is capped or dropped.
 
@@ -24,6 +24,7 @@ from riskloom.llm.batches import Columns, map_texts
 from riskloom.llm.components import connected_components, with_root
 from riskloom.llm.frames import IDENTITY, attach, first_per, identity, store, text_bytes, whole_row
 from riskloom.llm.minhash import Banding, shingle_set
+from riskloom.operators.lookups import frequent_keys, salted_left_join
 
 
 class Similarity(NamedTuple):
@@ -59,20 +60,19 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 def _stars(nodes: DataFrame) -> DataFrame:
     """``(bucket, node, n_shingles, centre, centre_shingles)`` for all members but the centres."""
-    tie_break = F.pmod(F.hash("set_digest"), F.lit(2**20))
-    members = nodes.select(
-        F.explode("buckets").alias("bucket"),
-        "node",
-        "n_shingles",
-        (F.col("n_shingles") * 2**20 + tie_break).alias("rank"),
+    members = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
+    has_mates = F.col("n_mates") > 0
+    shared = members.groupBy("bucket").agg((F.count("*") - 1).alias("n_mates")).where(has_mates)
+    mates = store(
+        attach(members, store(shared), "bucket", "node")
+        .where(has_mates)
+        .withColumn("n_mates", F.sum("n_mates").over(Window.partitionBy("node")))
     )
-    centres = members.groupBy("bucket").agg(
-        F.min_by("node", "rank").alias("centre"),
-        F.min("n_shingles").alias("centre_shingles"),
-        F.count("*").alias("n_members"),
+    best = F.max(F.struct("n_mates", "node", "n_shingles"))
+    centres = mates.groupBy("bucket").agg(
+        best["node"].alias("centre"), best["n_shingles"].alias("centre_shingles")
     )
-    shared = store(centres.where(F.col("n_members") > 1).drop("n_members"))
-    rays = attach(members.drop("rank"), shared, "bucket", "node")
+    rays = attach(mates.drop("n_mates"), centres, "bucket", "node")
     return store(rays.where(F.col("node") != F.col("centre")))
 
 
@@ -98,9 +98,9 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             linked = np.fromiter(map(is_link, batch["text"], batch["other_text"]), bool)
             yield batch.select(["node", "other"]).filter(linked)
 
-    own = texts.select("node", text_bytes())
-    with_own = store(pairs.distinct()).join(own, "node")
-    with_both = with_own.join(own.toDF("other", "other_text"), "other")
+    pairs, own = store(pairs.distinct()), texts.select("node", text_bytes())
+    others, hubs = own.toDF("other", "other_text"), frequent_keys(pairs, ["other"])
+    with_both = salted_left_join(pairs.join(own, "node"), others, ["other"], "node", hubs)
     return store(with_both.mapInArrow(keep_links, "node long, other long"))
 
 
@@ -145,9 +145,7 @@ def _prefix_candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sizes = F.col("n_shingles") + F.col("to.n_shingles")
     within_reach = (100 + percent) * F.least("reach", "to.reach") >= percent * sizes
     pairs = probes.join(found, "shingle").where(once & within_reach)
-    return pairs.select(F.least("node", "to.node"), F.greatest("node", "to.node")).toDF(
-        "node", "other"
-    )
+    return pairs.select("to.node", F.col("node").alias("other"))
 
 
 def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -157,7 +155,8 @@ def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     stars = _stars(nodes)
     texts = _node_texts(docs, nodes, stars)
 
-    close_in_size = 100 * F.col("centre_shingles") >= similarity.min_percent * F.col("n_shingles")
+    sizes = ["n_shingles", "centre_shingles"]
+    close_in_size = 100 * F.least(*sizes) >= similarity.min_percent * F.greatest(*sizes)
     rays = stars.where(close_in_size).select("node", F.col("centre").alias("other"))
     components = connected_components(_confirm(rays, texts, similarity))
     rest = _prefix_candidates(texts.join(_unsettled(stars, components), "node"), similarity)

@@ -119,8 +119,10 @@ def _variants(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
         )
 
     segments = texts.join(suspects, IDENTITY).select(*IDENTITY, F.inline(let(F.col("text"), cut)))
+    # Stored in text order, overlapping segments compress well and free the texts' shuffle files.
     return store(
-        segments.groupBy("anchor", "content")
+        store(segments)
+        .groupBy("anchor", "content")
         .agg(F.min(F.struct(*_PLACE, "periodic")).alias("earliest"))
         .select("anchor", "content", "earliest.*")
     )
