@@ -6,6 +6,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +48,17 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_location(spark: SparkSession) -> Iterator[str]:
+    """A new location in the shared folder, removed with its content when the block ends."""
+    location = scratch_location(spark, "temporary")
+    file_system, path = files.resolve(spark, location)
+    try:
+        yield location
+    finally:
+        file_system.delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a narrow result once for several readers, keeping its partitions and row order."""
     shared_folder(df.sparkSession)
