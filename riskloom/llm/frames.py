@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.lookups import frequent_keys, salted_left_join
-from riskloom.sources.scratch import materialize_columnar
+from riskloom.sources.scratch import materialize_columnar, temporary_location
 
 IDENTITY = ["doc_order", "doc_hash"]
 
@@ -91,6 +91,16 @@ def store(df: DataFrame) -> DataFrame:
         return materialize_columnar(df)
 
 
+@contextmanager
+def stored_briefly(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``store``, but the table goes when the block ends: store whatever is made from it."""
+    spark = df.sparkSession
+    with temporary_location(spark) as location:
+        with releasing_shuffles(spark):
+            df.write.parquet(location)
+        yield spark.read.schema(df.schema).parquet(location)
+
+
 def sample_per_class(df: DataFrame, label: str, n: int) -> DataFrame:
     """At most ``n`` distinct rows per non-null label, drawn by hash and numbered by ``draw_no``.
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Columns, chain_hashes, map_texts, text_chunks, true_runs
-from riskloom.llm.frames import IDENTITY, attach, identity, let, store, text_bytes
+from riskloom.llm.frames import IDENTITY, attach, identity, let, store, stored_briefly, text_bytes
 from riskloom.llm.run_index import RunIndex
 from riskloom.operators.columns import union_all
 
@@ -108,7 +108,7 @@ def _suspects(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _variants(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
-    """The distinct suspect segments: ``anchor``, ``content``, ``periodic`` and earliest place."""
+    """The distinct suspect segments at their earliest places, with ``n_variants`` per anchor."""
 
     def cut(text):
         return F.transform(
@@ -120,12 +120,14 @@ def _variants(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
 
     segments = texts.join(suspects, IDENTITY).select(*IDENTITY, F.inline(let(F.col("text"), cut)))
     # Stored in text order, overlapping segments compress well and free the texts' shuffle files.
-    return store(
-        store(segments)
-        .groupBy("anchor", "content")
-        .agg(F.min(F.struct(*_PLACE, "periodic")).alias("earliest"))
-        .select("anchor", "content", "earliest.*")
-    )
+    with stored_briefly(segments) as stored:
+        variants = store(
+            stored.groupBy("anchor", "content")
+            .agg(F.min(F.struct(*_PLACE, "periodic")).alias("earliest"))
+            .select("anchor", "content", "earliest.*")
+        )
+    counts = variants.groupBy("anchor").agg(F.count("*").alias("n_variants"))
+    return attach(variants, counts, "anchor", "content")
 
 
 def _index_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -154,14 +156,12 @@ def _index_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
         yield first_windows(block)
 
 
-def _originals(variants: DataFrame, width: int, max_variants: int) -> DataFrame:
+def _originals(counted: DataFrame, width: int, max_variants: int) -> DataFrame:
     """Places of the runs of suspect windows that are first occurrences.
 
     A segment that is alone with its anchor has nothing to match. An anchor with too many variants
     for one block is split further, by the windows themselves.
     """
-    counts = variants.groupBy("anchor").agg(F.count("*").alias("n_variants"))
-    counted = store(attach(variants, counts, "anchor", "content"))
     alone = (F.col("n_variants") == 1) & ~F.col("periodic")
     crowded = F.col("n_variants") > max_variants
     indexed = (
@@ -215,11 +215,12 @@ def remove_repeated_passages(
     """
     texts = docs.select("doc_id", *identity(), text_bytes())
     suspects = _suspects(docs, min_bytes)
-    originals = store(
-        _originals(_variants(texts, suspects, min_bytes), min_bytes, max_variants)
-        .groupBy(*IDENTITY)
-        .agg(F.collect_list(F.array("start", "stop")).alias("originals"))
-    )
+    with stored_briefly(_variants(texts, suspects, min_bytes)) as variants:
+        originals = store(
+            _originals(variants, min_bytes, max_variants)
+            .groupBy(*IDENTITY)
+            .agg(F.collect_list(F.array("start", "stop")).alias("originals"))
+        )
     ranges = F.transform("suspects", lambda at: F.array(at.start, at.stop))
     marks = suspects.withColumn("suspects", ranges).join(originals, IDENTITY, "left")
     return texts.join(marks, IDENTITY, "left").mapInArrow(
