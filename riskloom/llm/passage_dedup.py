@@ -37,7 +37,7 @@ _BLOCK_BYTES = 256 * 1024
 _SCAN_BYTES = 64 * 1024
 _MAX_WINDOWS = 156
 _PLACE = [*IDENTITY, "start", "stop"]
-_PLACE_SCHEMA = "doc_order long, doc_hash long, start int, stop int"
+_RUN_SCHEMA = "doc_order long, doc_hash long, start int, stop int, content binary"
 
 
 def _window_anchors(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +141,9 @@ def _index_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
         shift = (np.array(start) - index.starts)[segment]
         owners = [np.array(values, np.int64)[segment] for values in (doc_order, doc_hash)]
         places = [(borders + shift).astype(np.int32) for borders in (starts, stops)]
-        return pa.record_batch(owners + places, _PLACE)
+        joined, ends = b"\0".join(contents), (stops + width - 1).tolist()
+        covered = [joined[first:end] for first, end in zip(starts.tolist(), ends)]
+        return pa.record_batch([*owners, *places, covered], [*_PLACE, "content"])
 
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     block, size = [], 0
@@ -160,19 +162,23 @@ def _originals(counted: DataFrame, width: int, max_variants: int) -> DataFrame:
     """Places of the runs of suspect windows that are first occurrences.
 
     A segment that is alone with its anchor has nothing to match. An anchor with too many variants
-    for one block is split further, by the windows themselves.
+    for one block is salted over several, and the windows that are first in theirs are compared.
     """
+
+    def first_in_block(variants: DataFrame) -> DataFrame:
+        return (
+            variants.repartition("anchor")
+            .sortWithinPartitions("anchor")
+            .select(*IDENTITY, "start", "anchor", "content")
+            .mapInArrow(partial(_index_blocks, width=width), _RUN_SCHEMA)
+        )
+
     alone = (F.col("n_variants") == 1) & ~F.col("periodic")
     crowded = F.col("n_variants") > max_variants
-    indexed = (
-        counted.where(~alone & ~crowded)
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .select(*IDENTITY, "start", "anchor", "content")
-        .mapInArrow(partial(_index_blocks, width=width), _PLACE_SCHEMA)
-    )
+    indexed = first_in_block(counted.where(~alone & ~crowded)).select(*_PLACE)
+    salt = F.pmod(F.xxhash64("content"), F.ceil(F.col("n_variants") / max(max_variants, 1)))
     split = (
-        counted.where(crowded)
+        first_in_block(counted.where(crowded).withColumn("anchor", F.xxhash64("anchor", salt)))
         .withColumn("at", F.explode(F.sequence("start", F.col("stop") - 1)))
         .groupBy(F.substring("content", F.col("at") - F.col("start") + 1, F.lit(width)))
         .agg(F.min(F.struct(*IDENTITY, "at")).alias("earliest"))
