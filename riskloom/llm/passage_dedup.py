@@ -9,13 +9,15 @@ sharded by content, and each shard gets a run-length index of its own:
    are aggregated on the way, and enter the index once, under their earliest place.
 3. Matching statistics over each block of segments show which windows are first occurrences. All
    other windows of those segments are repeats, and the bytes that they cover are removed.
+4. An anchor with too many distinct segments for one block, as at the edges of boilerplate, is
+   split: its segments are cut again by anchors of longer substrings, at last of whole windows.
 
 Hashes only route: matches are decided on the bytes, so the result is exact. Earlier means a
 smaller ``doc_id``, or the same document and a smaller start. Null ids come last, different texts
 with one id follow their hash, and repeated rows are one document and get the same result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -28,7 +30,6 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import Columns, chain_hashes, map_texts, text_chunks, true_runs
 from riskloom.llm.frames import IDENTITY, attach, identity, let, store, stored_briefly, text_bytes
 from riskloom.llm.run_index import RunIndex
-from riskloom.operators.columns import union_all
 
 MIN_BYTES = 100
 MAX_VARIANTS = 2_000
@@ -37,23 +38,32 @@ _BLOCK_BYTES = 256 * 1024
 _SCAN_BYTES = 64 * 1024
 _MAX_WINDOWS = 156
 _PLACE = [*IDENTITY, "start", "stop"]
-_RUN_SCHEMA = "doc_order long, doc_hash long, start int, stop int, content binary"
+_PLACE_SCHEMA = "doc_order long, doc_hash long, start int, stop int"
+_SEGMENT_SCHEMA = "start int, stop int, anchor long, periodic boolean"
 
 
-def _window_anchors(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_spans(width: int) -> list[int]:
+    """Lengths of the substrings that give anchors: short for few segments, then ever more exact."""
+    return sorted({1 << (width // 6).bit_length(), width - width // 8, width})
+
+
+def _sliding(combine: Callable, values: np.ndarray, length: int) -> np.ndarray:
+    """Combine every ``length`` consecutive values, by doubling; the last halves may overlap."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _window_anchors(data: bytes, width: int, span: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of every window, and whether it is the hash at the window's very start."""
-    hashes, span = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), 1
-    while 6 * span <= width:
-        hashes, span = chain_hashes(hashes[:-span], hashes[span:]), 2 * span
-    least = hashes
-    covered, needed = 1, width - span + 1
-    while covered < needed:
-        step = min(covered, needed - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    hashes = _sliding(chain_hashes, np.frombuffer(data, np.uint8).astype(np.uint64) + 1, span)
+    least = _sliding(np.minimum, hashes, width - span + 1)
     return least, least == hashes[: len(least)]
 
 
-def _segments(texts: list[bytes], width: int) -> Columns:
+def _segments(texts: list[bytes], width: int, span: int) -> Columns:
     """Runs of windows, from ``start`` to before ``stop``, that share an ``anchor``.
 
     A segment is ``periodic`` if its anchor stands at several places in it, which is the only way
@@ -64,7 +74,7 @@ def _segments(texts: list[bytes], width: int) -> Columns:
     for text_no, text in enumerate(texts):
         for offset in range(0, len(text) - width + 1, _SCAN_BYTES):
             stretch = text[offset : offset + _SCAN_BYTES + width - 1]
-            anchors, leaving = _window_anchors(stretch, width)
+            anchors, leaving = _window_anchors(stretch, width, span)
             opens = np.append(True, anchors[1:] != anchors[:-1])
             renewed = leaving & np.append(~opens[1:], False)
             if renewed.any():
@@ -89,16 +99,16 @@ def _segments(texts: list[bytes], width: int) -> Columns:
     }
 
 
-def _suspects(docs: DataFrame, width: int) -> DataFrame:
+def _suspects(docs: DataFrame, width: int, span: int) -> DataFrame:
     """Per document, the segments whose anchor recurs.
 
     All but the leading ones are salted, so a frequent anchor brings a task one row per chunk.
     """
-    schema = "start int, stop int, anchor long, periodic boolean, known boolean, leads boolean"
+    schema = f"{_SEGMENT_SCHEMA}, known boolean, leads boolean"
     salt = F.when(~F.col("leads"), F.hash("doc_hash", "start"))
     same_anchor = Window.partitionBy("anchor", "salt")
     return store(
-        map_texts(docs, partial(_segments, width=width), schema, keep=identity())
+        map_texts(docs, partial(_segments, width=width, span=span), schema, keep=identity())
         .withColumn("salt", salt)
         .withColumn("n_places", F.count("*").over(same_anchor))
         .where((F.col("n_places") > 1) | F.col("known") | F.col("periodic"))
@@ -107,8 +117,8 @@ def _suspects(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _variants(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
-    """The distinct suspect segments at their earliest places, with ``n_variants`` per anchor."""
+def _cut_suspects(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
+    """A row for each suspect segment, with its ``content``."""
 
     def cut(text):
         return F.transform(
@@ -118,7 +128,26 @@ def _variants(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
             ),
         )
 
-    segments = texts.join(suspects, IDENTITY).select(*IDENTITY, F.inline(let(F.col("text"), cut)))
+    return texts.join(suspects, IDENTITY).select(*IDENTITY, F.inline(let(F.col("text"), cut)))
+
+
+def _cut_finer(segments: DataFrame, width: int, span: int) -> DataFrame:
+    """The same windows in shorter segments, by the anchors of substrings of ``span`` bytes."""
+
+    def cut(contents: list[bytes]) -> Columns:
+        parts = _segments(contents, width, span)
+        places = zip(parts["text_no"], parts["start"], parts["stop"] + width - 1)
+        return {**parts, "content": [contents[number][start:end] for number, start, end in places]}
+
+    texts = segments.withColumns({"text": F.col("content").cast("string"), "shift": F.col("start")})
+    schema = f"{_SEGMENT_SCHEMA}, content binary"
+    finer = map_texts(texts, cut, schema, [*IDENTITY, "shift"], _BLOCK_BYTES)
+    borders = {name: F.col(name) + F.col("shift") for name in ("start", "stop")}
+    return finer.withColumns(borders).drop("shift")
+
+
+def _variants(segments: DataFrame) -> DataFrame:
+    """The distinct segments at their earliest places, with ``n_variants`` per anchor."""
     # Stored in text order, overlapping segments compress well and free the texts' shuffle files.
     with stored_briefly(segments) as stored:
         variants = store(
@@ -141,9 +170,7 @@ def _index_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
         shift = (np.array(start) - index.starts)[segment]
         owners = [np.array(values, np.int64)[segment] for values in (doc_order, doc_hash)]
         places = [(borders + shift).astype(np.int32) for borders in (starts, stops)]
-        joined, ends = b"\0".join(contents), (stops + width - 1).tolist()
-        covered = [joined[first:end] for first, end in zip(starts.tolist(), ends)]
-        return pa.record_batch([*owners, *places, covered], [*_PLACE, "content"])
+        return pa.record_batch([*owners, *places], _PLACE)
 
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     block, size = [], 0
@@ -158,33 +185,30 @@ def _index_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
         yield first_windows(block)
 
 
-def _originals(counted: DataFrame, width: int, max_variants: int) -> DataFrame:
-    """Places of the runs of suspect windows that are first occurrences.
+def _originals(
+    segments: DataFrame, width: int, finer_spans: Sequence[int], max_variants: int
+) -> DataFrame:
+    """Places of the runs of these segments' windows that are first occurrences.
 
-    A segment that is alone with its anchor has nothing to match. An anchor with too many variants
-    for one block is salted over several, and the windows that are first in theirs are compared.
+    A segment that is alone with its anchor has nothing to match. Anchors with too many variants
+    for one block are refined. An anchor of whole windows cannot be crowded: its variants differ
+    only in how often they hold the window.
     """
-
-    def first_in_block(variants: DataFrame) -> DataFrame:
-        return (
-            variants.repartition("anchor")
+    alone = (F.col("n_variants") == 1) & ~F.col("periodic")
+    crowded = ~alone & (F.col("n_variants") > max_variants) if finer_spans else F.lit(False)
+    with stored_briefly(_variants(segments)) as variants:
+        indexed = (
+            variants.where(~alone & ~crowded)
+            .repartition("anchor")
             .sortWithinPartitions("anchor")
             .select(*IDENTITY, "start", "anchor", "content")
-            .mapInArrow(partial(_index_blocks, width=width), _RUN_SCHEMA)
+            .mapInArrow(partial(_index_blocks, width=width), _PLACE_SCHEMA)
         )
-
-    alone = (F.col("n_variants") == 1) & ~F.col("periodic")
-    crowded = F.col("n_variants") > max_variants
-    indexed = first_in_block(counted.where(~alone & ~crowded)).select(*_PLACE)
-    salt = F.pmod(F.xxhash64("content"), F.ceil(F.col("n_variants") / max(max_variants, 1)))
-    split = (
-        first_in_block(counted.where(crowded).withColumn("anchor", F.xxhash64("anchor", salt)))
-        .withColumn("at", F.explode(F.sequence("start", F.col("stop") - 1)))
-        .groupBy(F.substring("content", F.col("at") - F.col("start") + 1, F.lit(width)))
-        .agg(F.min(F.struct(*IDENTITY, "at")).alias("earliest"))
-        .select("earliest.*", F.col("earliest.at") + 1)
-    )
-    return union_all([indexed, counted.where(alone).select(*_PLACE), split])
+        settled = store(indexed.union(variants.where(alone).select(*_PLACE)))
+        if variants.where(crowded).isEmpty():
+            return settled
+        finer = _cut_finer(variants.where(crowded), width, finer_spans[0])
+        return settled.union(_originals(finer, width, finer_spans[1:], max_variants))
 
 
 def _cut_repeats(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -220,13 +244,13 @@ def remove_repeated_passages(
     bytes, and may break off inside a UTF-8 character where a range does.
     """
     texts = docs.select("doc_id", *identity(), text_bytes())
-    suspects = _suspects(docs, min_bytes)
-    with stored_briefly(_variants(texts, suspects, min_bytes)) as variants:
-        originals = store(
-            _originals(variants, min_bytes, max_variants)
-            .groupBy(*IDENTITY)
-            .agg(F.collect_list(F.array("start", "stop")).alias("originals"))
-        )
+    span, *finer_spans = _anchor_spans(min_bytes)
+    suspects = _suspects(docs, min_bytes, span)
+    originals = store(
+        _originals(_cut_suspects(texts, suspects, min_bytes), min_bytes, finer_spans, max_variants)
+        .groupBy(*IDENTITY)
+        .agg(F.collect_list(F.array("start", "stop")).alias("originals"))
+    )
     ranges = F.transform("suspects", lambda at: F.array(at.start, at.stop))
     marks = suspects.withColumn("suspects", ranges).join(originals, IDENTITY, "left")
     return texts.join(marks, IDENTITY, "left").mapInArrow(

@@ -78,3 +78,12 @@ def test_short_windows_and_crowded_anchors_stay_exact(spark, width, max_variants
     found = remove_repeated_passages(corpus(spark, rows), width, max_variants).collect()
     results = [(*row[:2], tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found]
     assert sorted(results) == all_windows(rows, width)
+
+
+def test_boilerplate_with_many_different_edges_is_refined_down_to_windows(spark):
+    notice = prose("notice", 40, "es")
+    rows = [(at, f"{prose(at, 20)} {at % 7}{notice}{at % 5} {prose(-at, 20)}") for at in range(150)]
+    rows += [(150 + at, f"{at}{'-' * (100 + at)}{at}") for at in range(30)]
+    found = remove_repeated_passages(corpus(spark, rows), max_variants=4).collect()
+    results = [(*row[:2], tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found]
+    assert sorted(results) == all_windows(rows, 100)
