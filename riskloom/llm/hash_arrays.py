@@ -1,13 +1,16 @@
 """Totals per 64-bit hash: summed by Spark, stored as sorted arrays, memory-mapped by workers.
 
-A hash is reduced to a shard number and 48 bits within the shard. A shard's file lists the low 32
-of them in order, with a directory over the high 16, and a code for each row of totals. That is
-about six bytes an entry. Shards have a bounded size, so an absent hash is mistaken for a stored
-one about once in 100 million lookups, however large the table is.
+A hash is reduced to a shard number and 48 bits within the shard. A shard lists the low 32 of them
+in order, with a directory over the high 16, and a code for each row of totals. That is about six
+bytes an entry. Shards have a bounded size, so an absent hash is mistaken for a stored one about
+once in 100 million lookups, however large the table is.
+
+Shards are small so that many tasks can sum them in little memory. They are then joined into large
+files, each searched as a whole, so the work of a lookup follows its hashes and not the shards.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import PurePosixPath
 
@@ -16,19 +19,29 @@ import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskloom.llm.batches import Columns
 from riskloom.llm.frames import releasing_shuffles
 from riskloom.sources import files
+from riskloom.sources.scratch import temporary_location
 
 MAX_SHARDS = 2**16 - 1
+SHARDS_PER_FILE = 256
 PARTIAL_TOTALS = "shard int, keys binary, totals binary"
 
 _SHARD_SHIFT = np.uint64(48)
 _BUCKET_SHIFT = np.uint64(32)
 _BUCKETS = 2**16
 
+# So many searches advance together: few enough for their memory to stay in the processor's cache.
+_KEYS_AT_ONCE = 8_192
+
+# A shard's layout: its file, the byte at which each of its four sections starts, and the size of
+# its codes. A shard without entries is in no file.
+_FILE, _SECTIONS, _CODE_BYTES = 0, slice(1, 5), 5
+_NO_FILE = -1
+
 
 def _keys(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return hashes % (np.uint64(n_shards) << _SHARD_SHIFT)
@@ -61,87 +74,149 @@ def partial_totals(hashes: np.ndarray, columns: np.ndarray, n_shards: int) -> Co
     shards = (keys >> _SHARD_SHIFT).astype(np.int32)
     starts = _runs(shards)
     parts = [slice(*borders) for borders in pairwise([*starts, len(keys)])]
+    compress = zstandard.ZstdCompressor(level=1).compress
     return {
         "shard": shards[starts],
-        "keys": [zstandard.compress(keys[part].tobytes(), 1) for part in parts],
-        "totals": [zstandard.compress(sums[part].tobytes(), 1) for part in parts],
+        "keys": [compress(keys[part].tobytes()) for part in parts],
+        "totals": [compress(sums[part].tobytes()) for part in parts],
     }
 
 
 def _unpack(blocks: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(zstandard.decompress(block.as_py()) for block in blocks), dtype)
+    decompress = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join(decompress(block.as_py()) for block in blocks), dtype)
 
 
-def _shard_arrays(keys: np.ndarray, totals: np.ndarray) -> dict[str, np.ndarray]:
-    row_type = pa.binary(totals.itemsize * totals.shape[1])
-    rows = pa.Array.from_buffers(row_type, len(totals), [None, pa.py_buffer(totals)])
-    coded = rows.dictionary_encode()
-    return {
-        "directory": np.searchsorted(_bucket(keys), np.arange(_BUCKETS + 1)).astype(np.int32),
-        "remainders": keys.astype(np.uint32),
-        "codes": coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary))),
-        "rows": np.frombuffer(b"".join(coded.dictionary.to_pylist()), totals.dtype),
-    }
-
+def _sections(keys: np.ndarray, totals: np.ndarray) -> tuple[list[bytes], int]:
+    """A shard's directory, remainders, codes and distinct rows; and the size of a code.
 
-def _write_arrays(arrays: dict[str, np.ndarray], location: str) -> None:
-    if location.startswith("file:"):
-        file_system, path = LocalFileSystem(), location.removeprefix("file:")
-    else:
-        file_system, path = FileSystem.from_uri(location.replace("s3a://", "s3://"))
-    lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays.values()]
-    batch = pa.record_batch(lists, list(arrays))
-    with file_system.open_output_stream(path) as sink, pa.ipc.new_file(sink, batch.schema) as out:
-        out.write_batch(batch)
+    Sections are padded to whole rows, so all stay aligned when shards follow each other in a file.
+    """
+    row_bytes = totals.itemsize * totals.shape[1]
+    rows = pa.Array.from_buffers(pa.binary(row_bytes), len(totals), [None, pa.py_buffer(totals)])
+    coded = rows.dictionary_encode()
+    codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
+    sections = [
+        np.searchsorted(_bucket(keys), np.arange(_BUCKETS + 1)).astype(np.uint32).tobytes(),
+        keys.astype(np.uint32).tobytes(),
+        codes.tobytes(),
+        b"".join(coded.dictionary.to_pylist()),
+    ]
+    return [section + bytes(-len(section) % row_bytes) for section in sections], codes.itemsize
+
+
+def _search(
+    file: np.ndarray, keys: np.ndarray, layout: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys a file's bytes hold, and their rows, given the layout of each key's shard."""
+    directory, remainders, codes, rows = layout[_SECTIONS]
+    words, wanted = file.view(np.uint32), keys.astype(np.uint32)
+    bucket, first = directory // 4 + _bucket(keys), remainders // 4
+    low, stop = first + words.take(bucket), first + words.take(bucket + 1)
+    for bit in reversed(range(int((stop - low).max()).bit_length())):
+        probe = low + ((1 << bit) - 1)
+        low += ((probe < stop) & (words.take(probe, mode="clip") < wanted)) << bit
+    hit = np.flatnonzero((low < stop) & (words.take(low) == wanted))
+    word_at_byte, size = np.ndarray(len(file) - 3, "<u4", file, strides=1), layout[_CODE_BYTES][hit]
+    code = word_at_byte[codes[hit] + (low - first)[hit] * size] & ((1 << 8 * size) - 1)
+    totals = file.view(np.float64).reshape(-1, width)
+    return hit, totals.take(rows[hit] // totals.strides[0] + code, axis=0)
 
 
 class HashArrays:
-    """A stored table. Workers map a shard when they first need it, and share its pages."""
+    """A stored table. Workers map a file when they first need it, and share its pages."""
 
-    def __init__(self, folder: str, file_names: dict[int, str], n_shards: int, width: int):
+    def __init__(self, folder: str, file_names: list[str], layout: np.ndarray, width: int):
         self.folder, self.file_names = folder, file_names
-        self.n_shards, self.width = n_shards, width
+        self.layout, self.width = layout, width
         self._mapped = {}
 
     def __getstate__(self) -> dict:
         return vars(self) | {"_mapped": {}}
 
-    def _shard(self, number: int) -> list[np.ndarray]:
+    def _file(self, number: int) -> np.ndarray:
         if number not in self._mapped:
             mounted = self.folder.removeprefix("file:")
             if mounted == self.folder:
                 mounted = SparkFiles.get(PurePosixPath(self.folder).name)
             with pa.memory_map(f"{mounted}/{self.file_names[number]}") as file:
-                batch = pa.ipc.open_file(file).get_batch(0)
-            self._mapped[number] = [column.values.to_numpy() for column in batch.columns]
+                self._mapped[number] = np.frombuffer(file.read_buffer(), np.uint8)
         return self._mapped[number]
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """A row of totals for each hash; zeros if it is absent."""
-        keys = _keys(hashes, self.n_shards)
+        keys = _keys(hashes, self.layout.shape[1])
         shards = (keys >> _SHARD_SHIFT).astype(np.uint16)
         order = np.argsort(shards, kind="stable")
+        order = order[self.layout[_FILE].take(shards[order]) != _NO_FILE]
+        file_nos = self.layout[_FILE].take(shards[order])
+        new_file = np.flatnonzero(np.diff(file_nos)) + 1
+        starts = np.union1d(new_file, np.arange(0, len(order), _KEYS_AT_ONCE))
         found = np.zeros((len(keys), self.width))
-        for places in np.split(order, _runs(shards[order])[1:]):
-            if not len(places) or shards[places[0]] not in self.file_names:
-                continue
-            directory, remainders, codes, rows = self._shard(int(shards[places[0]]))
-            bucket, wanted = _bucket(keys[places]), keys[places].astype(np.uint32)
-            low, stop = directory[bucket].astype(np.int64), directory[bucket + 1]
-            for bit in reversed(range(int((stop - low).max()).bit_length())):
-                probe = low + ((1 << bit) - 1)
-                low += ((probe < stop) & (remainders.take(probe, mode="clip") < wanted)) << bit
-            hit = (low < stop) & (remainders.take(low, mode="clip") == wanted)
-            found[places[hit]] = rows.reshape(-1, self.width).take(codes[low[hit]], axis=0)
+        for start, stop in pairwise([*starts, len(order)]):
+            places = order[start:stop]
+            layout = self.layout.take(shards[places], axis=1)
+            hit, rows = _search(self._file(file_nos[start]), keys[places], layout, self.width)
+            found[places[hit]] = rows
         return found
 
 
+def _file_system(location: str) -> tuple[FileSystem, str]:
+    if location.startswith("file:"):
+        return LocalFileSystem(), location.removeprefix("file:")
+    return FileSystem.from_uri(location.replace("s3a://", "s3://"))
+
+
+def _write_new_file(folder: str, parts: Iterable[bytes]) -> str:
+    """Write a file whose name no other task attempt has, and return the name."""
+    (file_system, path), name = _file_system(folder), f"{uuid.uuid4().hex}.bin"
+    with file_system.open_output_stream(f"{path}/{name}") as sink:
+        for part in parts:
+            sink.write(part)
+    return name
+
+
+def _read_files(folder: str, names: Iterable[str]) -> Iterator[bytes]:
+    file_system, path = _file_system(folder)
+    for name in names:
+        with file_system.open_input_file(f"{path}/{name}") as source:
+            yield source.read()
+
+
+def _join_shards(
+    spark: SparkSession, groups: Sequence[Sequence[Row]], source: str, folder: str
+) -> list[str]:
+    """Copy each group of written shards into one file, a task each, and return the files' names."""
+    names = [[shard.name for shard in group] for group in groups]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                name = _write_new_file(folder, _read_files(source, names[number]))
+                yield pa.record_batch({"id": [number], "name": [name]})
+
+    tasks = spark.range(0, len(groups), numPartitions=max(len(groups), 1))
+    return [row.name for row in sorted(tasks.mapInArrow(join, "id long, name string").collect())]
+
+
+def _layout(groups: Sequence[Sequence[Row]], n_shards: int) -> np.ndarray:
+    """A column for each shard, once each group of them is one file."""
+    layout = np.full((_CODE_BYTES + 1, n_shards), _NO_FILE, np.int64)
+    for file_no, group in enumerate(groups):
+        end = 0
+        for shard in group:
+            *starts, end = np.cumsum([end, *shard.sizes])
+            layout[:, shard.number] = file_no, *starts, shard.code_bytes
+    return layout
+
+
 def write_hash_arrays(
     partials: DataFrame,
     location: str,
     n_shards: int,
     width: int,
     summarize: Callable[[np.ndarray], np.ndarray],
+    shards_per_file: int = SHARDS_PER_FILE,
 ) -> tuple[HashArrays, np.ndarray]:
     """Add up ``partial_totals`` to whole numbers and store them; also sum a summary of each shard.
 
@@ -151,21 +226,30 @@ def write_hash_arrays(
     """
     spark = partials.sparkSession
     folder = files.qualified(spark, location)
-    files.create_text(spark, f"{folder}/_STARTED", "")
+    listing = "number long, name string, sizes array<long>, code_bytes long, summary array<long>"
 
     def write_shard(blocks: pa.Table) -> pa.Table:
         columns = _unpack(blocks["totals"], np.float32).reshape(-1, width).T
         keys, totals = _sum_by_key(_unpack(blocks["keys"], np.uint64), columns, np.float64)
-        np.rint(totals, out=totals)
-        shard = blocks["shard"][0].as_py()
-        name = f"shard-{shard:05d}-{uuid.uuid4().hex}.arrow"
-        _write_arrays(_shard_arrays(keys, totals), f"{folder}/{name}")
-        return pa.table({"shard": [shard], "name": [name], "summary": [summarize(totals)]})
-
-    with releasing_shuffles(spark):
-        listing = "shard long, name string, summary array<long>"
-        written = partials.groupBy("shard").applyInArrow(write_shard, listing).collect()
+        sections, code_bytes = _sections(keys, np.rint(totals, out=totals))
+        entry = {
+            "number": blocks["shard"][0].as_py(),
+            "name": _write_new_file(loose, sections),
+            "sizes": [len(section) for section in sections],
+            "code_bytes": code_bytes,
+            "summary": summarize(totals),
+        }
+        return pa.Table.from_pylist([entry])
+
+    with temporary_location(spark) as loose:
+        for made in (loose, folder):
+            files.create_text(spark, f"{made}/_STARTED", "")
+        with releasing_shuffles(spark):
+            written = sorted(partials.groupBy("shard").applyInArrow(write_shard, listing).collect())
+        firsts = range(0, len(written), shards_per_file)
+        groups = [written[first : first + shards_per_file] for first in firsts]
+        file_names = _join_shards(spark, groups, loose, folder)
     if not folder.startswith("file:"):
         spark.sparkContext.addFile(folder, recursive=True)
     summary = sum((np.array(row.summary) for row in written), summarize(np.zeros((0, width))))
-    return HashArrays(folder, {row.shard: row.name for row in written}, n_shards, width), summary
+    return HashArrays(folder, file_names, _layout(groups, n_shards), width), summary
