@@ -34,7 +34,8 @@ from riskloom.llm.run_index import RunIndex
 MIN_BYTES = 100
 MAX_VARIANTS = 2_000
 
-_BLOCK_BYTES = 256 * 1024
+# The index of a block of this size is built within the processor's cache.
+_BLOCK_BYTES = 80 * 1024
 _SCAN_BYTES = 64 * 1024
 _MAX_WINDOWS = 156
 _PLACE = [*IDENTITY, "start", "stop"]

@@ -10,9 +10,14 @@ from typing import NamedTuple
 import numpy as np
 
 
+def _sort_symbols(symbols: np.ndarray) -> np.ndarray:
+    """The stable order of symbols. In their smallest type, NumPy sorts them in linear time."""
+    return np.argsort(symbols.astype(np.min_scalar_type(symbols.max())), kind="stable")
+
+
 def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The suffix array by prefix doubling, and the ranks of all prefixes of length 1, 2, 4..."""
-    order, ranks = np.argsort(symbols, kind="stable"), [symbols]
+    order, ranks = _sort_symbols(symbols), [symbols]
     ordered = symbols[order].astype(np.int64)
     while (ordered[1:] == ordered[:-1]).any():
         pairs = ordered << 32 | ranks[-1].take(order + 2 ** (len(ranks) - 1), mode="clip")
@@ -58,7 +63,7 @@ class RunIndex(NamedTuple):
         first_rows = np.flatnonzero(np.diff(symbols[order - 1], prepend=-1))
         last_rows = np.append(first_rows[1:], len(order)) - 1
         heads, tails = ((order[rows] - 1) % len(order) for rows in (first_rows, last_rows))
-        by_symbol = np.argsort(symbols[heads], kind="stable")
+        by_symbol = _sort_symbols(symbols[heads])
         run_lengths = (last_rows - first_rows + 1)[by_symbol]
         next_rows, samples, lengths = np.zeros((3, len(first_rows)), np.int64)
         next_rows[by_symbol] = np.cumsum(run_lengths) - run_lengths
@@ -78,9 +83,11 @@ class RunIndex(NamedTuple):
         rows = np.argsort(self.starts - self.ends, kind="stable")
         ends, sizes = self.ends[rows], (self.ends - self.starts)[rows]
         length, source = np.zeros(len(rows), np.int64), self.ends[rows - 1]
+        run_lengths = np.diff(self.first_rows, append=len(lengths))
+        run_of_row = np.repeat(np.arange(len(run_lengths)), run_lengths)
         for step in range(1, sizes[0] + 1):
             n = np.count_nonzero(sizes >= step)
-            run = np.searchsorted(self.first_rows, rows[:n], "right") - 1
+            run = run_of_row[rows[:n]]
             inside = rows[:n] - self.first_rows[run]
             length = np.where(inside, length[:n] + 1, self.sample_lengths[run])
             source = np.where(inside, source[:n] - 1, self.samples[run])
