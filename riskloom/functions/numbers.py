@@ -1,5 +1,6 @@
 """Ratios, rounding, bands and the text form of numbers."""
 
+import sys
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -17,12 +18,29 @@ EPSILON = 0.00001
 # Enough decimal places to write out the smallest double.
 _MAX_PLACES = 340
 
+# Doubles from here on have more digits than precision, and Java before 19 prints needless ones.
+_HUGE = 1e16
+
+
+def _huge_decimal(value: Column) -> Column:
+    """A huge double as the fewest digits that read back as it, filled up with zeros."""
+    forms = [F.format_string(f"%.{digits - 1}e", value) for digits in (15, 16, 17)]
+    shortest = F.coalesce(*(F.when(form.cast("double") == value, form) for form in forms))
+    digits = F.translate(F.substring_index(shortest, "e", 1), ".", "")
+    length = F.substring_index(shortest, "e", -1).cast("int") + 1 + (value < 0).cast("int")
+    return F.rpad(digits, length, "0")
+
 
 def plain_decimal(value: Column, min_places: int = 0) -> Column:
     """A double as text without exponent or needless zeros: ``87``, ``0.5``, ``12000000``."""
     pattern = "0." + "0" * min_places + "#" * (_MAX_PLACES - min_places)
-    unsigned_zero = value.cast("double") + 0.0
-    return F.call_function("format_number", unsigned_zero, F.lit(pattern))
+    number = value.cast("double")
+    huge = F.concat(_huge_decimal(number), F.lit("." + "0" * min_places if min_places else ""))
+    unsigned_zero = number + 0.0
+    return F.coalesce(
+        F.when(F.abs(number).between(_HUGE, sys.float_info.max), huge),
+        F.call_function("format_number", unsigned_zero, F.lit(pattern)),
+    )
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -42,6 +42,14 @@ def test_plain_decimals_have_no_exponent(spark):
     ]
 
 
+def test_huge_doubles_print_as_their_shortest_decimal(spark):
+    values = [2e23, 1e23, -8.41e21, 1e16, 2.0**60, 1.2345678901234567e19, 1.7976931348623157e308]
+    shortest = [f"{Decimal(repr(value)):f}" for value in values]
+    assert evaluate(spark, numbers.plain_decimal, values) == shortest
+    with_place = evaluate(spark, lambda value: numbers.plain_decimal(value, 1), values)
+    assert with_place == [f"{digits}.0" for digits in shortest]
+
+
 def test_quotients_round_half_to_even_exactly(spark):
     dividends = list(range(41))
     found = evaluate(spark, lambda n: numbers.rounded_quotient(n, F.lit(20), 1), dividends)
