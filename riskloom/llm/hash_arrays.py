@@ -41,14 +41,17 @@ _KEYS_AT_ONCE = 8_192
 # its codes. A shard without entries is in no file.
 _FILE, _SECTIONS, _CODE_BYTES = 0, slice(1, 5), 5
 _NO_FILE = -1
+_CODE_MASKS = np.array([256**n - 1 for n in range(5)], np.uint32)
 
 
 def _keys(hashes: np.ndarray, n_shards: int) -> np.ndarray:
-    return hashes % (np.uint64(n_shards) << _SHARD_SHIFT)
+    """The hashes modulo the number of keys; NumPy divides much faster than it takes remainders."""
+    n_keys = np.uint64(n_shards) << _SHARD_SHIFT
+    return hashes - hashes // n_keys * n_keys
 
 
 def _bucket(keys: np.ndarray) -> np.ndarray:
-    return (keys >> _BUCKET_SHIFT).astype(np.int64) % _BUCKETS
+    return (keys >> _BUCKET_SHIFT).view(np.int64) & (_BUCKETS - 1)
 
 
 def _runs(ordered: np.ndarray) -> np.ndarray:
@@ -59,13 +62,12 @@ def _runs(ordered: np.ndarray) -> np.ndarray:
 def _sum_by_key(keys: np.ndarray, columns: np.ndarray, dtype: type) -> tuple[np.ndarray, ...]:
     """The distinct keys in order, and a row of sums for each."""
     order = np.argsort(keys)
-    keys = keys[order]
-    starts = _runs(keys)
-    group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
-    sums = np.empty((len(starts), len(columns)), dtype)
-    for at, column in enumerate(columns):
-        sums[:, at] = np.bincount(group, column[order])
-    return keys[starts], sums
+    keys = keys.take(order)
+    is_first = np.append(True, keys[1:] != keys[:-1])
+    group = np.empty_like(order)
+    group[order] = np.cumsum(is_first) - 1
+    sums = np.array([np.bincount(group, column) for column in columns], dtype)
+    return keys.compress(is_first), np.ascontiguousarray(sums.T)
 
 
 def partial_totals(hashes: np.ndarray, columns: np.ndarray, n_shards: int) -> Columns:
@@ -105,22 +107,25 @@ def _sections(keys: np.ndarray, totals: np.ndarray) -> tuple[list[bytes], int]:
     return [section + bytes(-len(section) % row_bytes) for section in sections], codes.itemsize
 
 
-def _search(
-    file: np.ndarray, keys: np.ndarray, layout: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys a file's bytes hold, and their rows, given the layout of each key's shard."""
+def _search(file: np.ndarray, keys: np.ndarray, layout: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Whether a file's bytes hold each key, given the layout of its shard.
+
+    The rows of these keys are copied to ``out``, where the other keys get arbitrary ones.
+    """
     directory, remainders, codes, rows = layout[_SECTIONS]
     words, wanted = file.view(np.uint32), keys.astype(np.uint32)
-    bucket, first = directory // 4 + _bucket(keys), remainders // 4
-    low, stop = first + words.take(bucket), first + words.take(bucket + 1)
-    for bit in reversed(range(int((stop - low).max()).bit_length())):
-        probe = low + ((1 << bit) - 1)
-        low += ((probe < stop) & (words.take(probe, mode="clip") < wanted)) << bit
-    hit = np.flatnonzero((low < stop) & (words.take(low) == wanted))
-    word_at_byte, size = np.ndarray(len(file) - 3, "<u4", file, strides=1), layout[_CODE_BYTES][hit]
-    code = word_at_byte[codes[hit] + (low - first)[hit] * size] & ((1 << 8 * size) - 1)
-    totals = file.view(np.float64).reshape(-1, width)
-    return hit, totals.take(rows[hit] // totals.strides[0] + code, axis=0)
+    bucket, first = (directory >> 2) + _bucket(keys), remainders >> 2
+    entry = words.take(bucket)
+    n_left = words[1:].take(bucket) - entry
+    for _ in range((int(n_left.max()) - 1).bit_length()):
+        half = n_left >> 1
+        n_left -= half
+        entry += half * (words.take(first + (entry + half)) <= wanted)
+    word_at_byte, size = np.ndarray(len(file) - 3, "<u4", file, strides=1), layout[_CODE_BYTES]
+    code = word_at_byte[codes + entry * size] & _CODE_MASKS.take(size)
+    totals = file.view(np.float64).reshape(-1, out.shape[1])
+    totals.take(rows // totals.strides[0] + code, axis=0, out=out, mode="clip")
+    return (n_left > 0) & (words.take(first + entry) == wanted)
 
 
 class HashArrays:
@@ -148,17 +153,19 @@ class HashArrays:
         keys = _keys(hashes, self.layout.shape[1])
         shards = (keys >> _SHARD_SHIFT).astype(np.uint16)
         order = np.argsort(shards, kind="stable")
-        order = order[self.layout[_FILE].take(shards[order]) != _NO_FILE]
-        file_nos = self.layout[_FILE].take(shards[order])
-        new_file = np.flatnonzero(np.diff(file_nos)) + 1
-        starts = np.union1d(new_file, np.arange(0, len(order), _KEYS_AT_ONCE))
-        found = np.zeros((len(keys), self.width))
-        for start, stop in pairwise([*starts, len(order)]):
-            places = order[start:stop]
-            layout = self.layout.take(shards[places], axis=1)
-            hit, rows = _search(self._file(file_nos[start]), keys[places], layout, self.width)
-            found[places[hit]] = rows
-        return found
+        keys, shards = keys.take(order), shards.take(order).astype(np.intp)
+        file_nos = self.layout[_FILE].take(shards)
+        new_file = np.flatnonzero(file_nos[1:] != file_nos[:-1]) + 1
+        starts = np.union1d(new_file, np.arange(0, len(keys), _KEYS_AT_ONCE))
+        rows, hit = np.empty((len(keys) + 1, self.width)), np.zeros(len(keys), bool)
+        for start, stop in pairwise([*starts, len(keys)]):
+            if file_nos[start] != _NO_FILE:
+                file, part = self._file(file_nos[start]), slice(start, stop)
+                layout = self.layout.take(shards[part], axis=1)
+                hit[part] = _search(file, keys[part], layout, rows[1:][part])
+        rows[0], row_of_hash = 0, np.empty_like(order)
+        row_of_hash[order] = np.arange(1, len(rows)) * hit
+        return rows.take(row_of_hash, axis=0)
 
 
 def _file_system(location: str) -> tuple[FileSystem, str]:

@@ -12,13 +12,14 @@ hashes and partial sums are shuffled.
 
 import uuid
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import Columns, chain_hashes, map_texts, word_hashes
+from riskloom.llm.batches import Columns, chain_hashes, map_texts
 from riskloom.llm.frames import whole_text
 from riskloom.llm.hash_arrays import (
     MAX_SHARDS,
@@ -27,6 +28,7 @@ from riskloom.llm.hash_arrays import (
     partial_totals,
     write_hash_arrays,
 )
+from riskloom.llm.words import hash_words
 from riskloom.sources.scratch import scratch_location
 
 ORDER = 3
@@ -85,12 +87,14 @@ def _ngrams(texts: list[bytes], order: int) -> tuple[list[np.ndarray], np.ndarra
 
     Every text is preceded by ``order - 1`` begin marks, whose text number is -1.
     """
-    words, begin = [word_hashes(text) for text in texts], np.repeat(_BEGIN, order - 1)
-    ngrams = [np.concatenate([part for own in words for part in (begin, own, _END)])]
+    words, borders = hash_words(texts)
+    begin, spans = np.repeat(_BEGIN, order - 1), list(pairwise(borders.tolist()))
+    parts = [part for start, stop in spans for part in (begin, words[start:stop], _END)]
+    ngrams = [np.concatenate(parts)]
     for _ in range(order - 1):
         ngrams.append(chain_hashes(np.roll(ngrams[-1], 1), ngrams[0]))
     owners = [number for at in range(len(texts)) for number in (-1, at)]
-    lengths = [length for own in words for length in (order - 1, len(own) + 1)]
+    lengths = [length for start, stop in spans for length in (order - 1, stop - start + 1)]
     return ngrams, np.repeat(owners, lengths)
 
 
