@@ -1,4 +1,4 @@
-"""Handing texts to Python in chunks of bounded size, and hashing their words there."""
+"""Handing texts to Python in chunks of bounded size, and array steps for the work there."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from xxhash import xxh3_64_intdigest
 
 from riskloom.llm.frames import text_bytes
 
@@ -57,12 +56,6 @@ def map_texts(
     return rows.mapInArrow(apply, StructType(rows.schema.fields[:-1] + added.fields))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """64-bit hashes of the runs between ASCII white space, after lower-casing A to Z."""
-    words = text.lower().split()
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Hashes of sequences, given the hashes of their first parts and of the parts that follow."""
     mixed = first * np.uint64(0x9E3779B97F4A7C15)

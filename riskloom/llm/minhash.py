@@ -1,22 +1,35 @@
 """Word shingles, and their one-permutation MinHash signatures in bands."""
 
+from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from riskloom.llm.batches import chain_hashes, word_hashes
+from riskloom.llm.batches import chain_hashes
+from riskloom.llm.words import hash_words
 
 _EMPTY = np.iinfo(np.uint64).max
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The sorted, distinct hashes of every ``width`` consecutive words; fewer words give one."""
-    words = word_hashes(text)
+def _shingles(words: np.ndarray, width: int) -> np.ndarray:
     n_shingles = max(len(words) - width + 1, 1)
     later = (words[at : at + n_shingles] for at in range(1, min(width, len(words))))
-    hashes = np.sort(reduce(chain_hashes, later, words[:n_shingles]))
-    return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+    return reduce(chain_hashes, later, words[:n_shingles])
+
+
+def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
+    """Per text, the sorted, distinct hashes of ``width`` words in a row; fewer words give one."""
+    words, borders = hash_words(texts)
+    shingle_at, sets = _shingles(words, width), []
+    for start, stop in pairwise(borders.tolist()):
+        if stop - start < width:
+            sets.append(_shingles(words[start:stop], width))
+        else:
+            hashes = np.sort(shingle_at[start : stop - width + 1])
+            sets.append(np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]]))
+    return sets
 
 
 class Banding(NamedTuple):

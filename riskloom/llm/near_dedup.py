@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from riskloom.llm.batches import Columns, map_texts
+from riskloom.llm.batches import Columns, map_texts, text_chunks
 from riskloom.llm.components import connected_components, with_root
 from riskloom.llm.frames import IDENTITY, attach, first_per, identity, store, text_bytes, whole_row
-from riskloom.llm.minhash import Banding, shingle_set
+from riskloom.llm.minhash import Banding, shingle_sets
 from riskloom.operators.lookups import frequent_keys, salted_left_join
 
+_CHUNK_BYTES = 512 * 1024
+
 
 class Similarity(NamedTuple):
     """Texts are linked if their shingle sets have at least this Jaccard similarity."""
@@ -39,7 +41,7 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's ``doc_id``, identity, ``n_shingles``, ``set_digest`` and ``buckets``."""
 
     def sketch(texts: list[bytes]) -> Columns:
-        sets = [shingle_set(text, similarity.shingle_words) for text in texts]
+        sets = shingle_sets(texts, similarity.shingle_words)
         return {
             "n_shingles": [len(hashes) for hashes in sets],
             "set_digest": [xxh3_128_digest(hashes.tobytes()) for hashes in sets],
@@ -47,7 +49,7 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
         }
 
     schema = "n_shingles long, set_digest binary, buckets array<long>"
-    return store(map_texts(docs, sketch, schema, keep=["doc_id", *identity()]))
+    return store(map_texts(docs, sketch, schema, ["doc_id", *identity()], _CHUNK_BYTES))
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -88,15 +90,17 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     """The ``(node, other)`` pairs that are similar enough on their full sets."""
     width, min_percent = similarity.shingle_words, similarity.min_percent
 
-    def is_link(text: pa.Scalar, other_text: pa.Scalar) -> bool:
-        first, second = shingle_set(text.as_py(), width), shingle_set(other_text.as_py(), width)
+    def is_link(first: np.ndarray, second: np.ndarray) -> bool:
         common = np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)
         return 100 * common >= min_percent * (len(first) + len(second) - common)
 
     def keep_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = np.fromiter(map(is_link, batch["text"], batch["other_text"]), bool)
-            yield batch.select(["node", "other"]).filter(linked)
+        for rows, firsts in text_chunks(batches, _CHUNK_BYTES):
+            seconds = rows["other_text"].to_pylist()
+            distinct = list({*firsts, *seconds})
+            set_of = dict(zip(distinct, shingle_sets(distinct, width)))
+            linked = map(is_link, map(set_of.get, firsts), map(set_of.get, seconds))
+            yield rows.select(["node", "other"]).filter(np.fromiter(linked, bool))
 
     pairs, own = store(pairs.distinct()), texts.select("node", text_bytes())
     others, hubs = own.toDF("other", "other_text"), frequent_keys(pairs, ["other"])
@@ -122,10 +126,11 @@ def _prefix_candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     percent = similarity.min_percent
 
     def list_shingles(chunk: list[bytes]) -> Columns:
-        sets = [shingle_set(text, similarity.shingle_words) for text in chunk]
+        sets = shingle_sets(chunk, similarity.shingle_words)
         return {"shingles": [hashes.view(np.int64) for hashes in sets]}
 
-    sets = map_texts(texts, list_shingles, "shingles array<long>", ["node", "root", "n_shingles"])
+    keep = ["node", "root", "n_shingles"]
+    sets = map_texts(texts, list_shingles, "shingles array<long>", keep, _CHUNK_BYTES)
     uses = store(sets).withColumn("shingle", F.explode("shingles")).drop("shingles")
     spread = uses.groupBy("shingle").agg(
         F.count("*").alias("frequency"),

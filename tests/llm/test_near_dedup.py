@@ -9,7 +9,7 @@ import pytest
 
 from riskloom.llm import near_dedup
 from riskloom.llm.components import connected_components
-from riskloom.llm.minhash import Banding, shingle_set
+from riskloom.llm.minhash import Banding, shingle_sets
 from riskloom.llm.near_dedup import Similarity, drop_near_copies, mark_near_copies
 from riskloom.llm.queries import near_copies
 from tests.llm.corpora import ODD_ROWS, bag, corpus, prose
@@ -55,6 +55,14 @@ def planted_rows():
     return [*enumerate(texts), (None, "a b"), *ODD_ROWS]
 
 
+def test_shingles_never_reach_into_a_neighbouring_text():
+    texts = [run_of("w", 0, n) for n in (0, 1, 4, 5, 0, 6, 30, 2)] + ["a " * 9, ""]
+    together = shingle_sets([text.encode() for text in texts], 5)
+    for text, hashes in zip(texts, together, strict=True):
+        assert len(hashes) == len(shingles(text))
+        assert hashes.tolist() == shingle_sets([text.encode()], 5)[0].tolist()
+
+
 def test_groups_match_all_pairs(spark, folder_of, tiny_dir):
     sample = spark.read.parquet(f"{tiny_dir}/documents.parquet").collect()
     rows = planted_rows() + [(1000 + row.doc_id, row.text) for row in sample]
@@ -91,7 +99,7 @@ def test_densified_bins_agree_as_often_as_sets_overlap(size):
     agreement = []
     for name in range(30):
         texts = [run_of(f"{name}:", start, start + size + 4) for start in (0, size // 4)]
-        first, second = Banding().signatures([shingle_set(text.encode(), 5) for text in texts])
+        first, second = Banding().signatures(shingle_sets([text.encode() for text in texts], 5))
         agreement.append((first == second).mean())
     assert np.mean(agreement) == pytest.approx(0.6, abs=0.025)
 
