@@ -37,9 +37,9 @@ def cut_pieces(
     engines = docs.sparkSession.sparkContext.broadcast(tuple(Encoder.load(tokenizer_file)))
 
     def cut(texts: list[bytes]) -> Columns:
-        encoder, rows = Encoder(*engines.value), []
+        encoder, end, rows = Encoder(*engines.value), np.array([end_id], TOKEN_TYPE), []
         for text_no, text in enumerate(texts):
-            ids = np.array([*encoder.encode(text.decode(errors="replace")), end_id], TOKEN_TYPE)
+            ids = np.append(encoder.encode(text.decode(errors="replace")), end)
             borders = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             for piece, (start, stop) in enumerate(pairwise(borders)):
                 rows.append((text_no, piece, start, stop - start, ids[start:stop].tobytes()))

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,11 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # length cannot overflow.
 _MAX_FAST_CHARS = 500_000
 
+# Encoding takes up to 200 bytes of memory per character, so long texts are encoded in parts. No
+# byte-level token reaches from a word into the space after it, so a cut there changes no id.
+_PART_CHARS = 65_536
+_WORD_END = re.compile(r"(?<=\S)[ \n]")
+
 
 def _fast_engine(spec: dict) -> tiktoken.Encoding | None:
     """An equivalent engine for a plain byte-level BPE whose ids rise in the order of merging."""
@@ -28,6 +34,8 @@ def _fast_engine(spec: dict) -> tiktoken.Encoding | None:
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     if not plain.items() <= splitter.items():
         return None
+    if any(token["rstrip"] or re.search(r"\s", token["content"]) for token in spec["added_tokens"]):
+        return None
     byte_of = {chr(byte): byte for byte in _PRINTABLE}
     others = sorted(set(range(256)) - set(_PRINTABLE))
     byte_of |= {chr(256 + at): byte for at, byte in enumerate(others)}
@@ -40,11 +48,20 @@ def _fast_engine(spec: dict) -> tiktoken.Encoding | None:
     )
 
 
+def _parts(text: str, n_chars: int) -> Iterator[str]:
+    """The whole text, cut at the first end of a word after every ``n_chars`` characters."""
+    start = 0
+    while cut := _WORD_END.search(text, start + n_chars):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 class Encoder(NamedTuple):
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A plain byte-level BPE is run by ``tiktoken``, which is five times as fast. Other vocabularies,
-    very long texts and texts that spell out a special token are run by ``tokenizers`` itself.
+    huge unbroken runs and parts that spell out a special token are run by ``tokenizers`` itself.
     """
 
     tokenizer: Tokenizer
@@ -61,8 +78,12 @@ class Encoder(NamedTuple):
         specials = [re.escape(token["content"]) for token in spec["added_tokens"]]
         return cls(tokenizer, _fast_engine(spec), re.compile("|".join(specials) or "(?!)"))
 
-    def encode(self, text: str) -> list[int]:
-        """The text's token ids."""
-        if self.fast and len(text) <= _MAX_FAST_CHARS and not self.special.search(text):
-            return self.fast.encode_ordinary(text)
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def encode(self, text: str, part_chars: int = _PART_CHARS) -> np.ndarray:
+        """The text's token ids, which do not depend on ``part_chars``."""
+        parts = _parts(text, part_chars) if self.fast else [text]
+        return np.concatenate([self._encode_part(part) for part in parts], dtype=TOKEN_TYPE)
+
+    def _encode_part(self, text: str) -> np.ndarray:
+        if self.fast and 0 < len(text) <= _MAX_FAST_CHARS and not self.special.search(text):
+            return self.fast.encode_to_numpy(text, disallowed_special=())
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE)

@@ -30,15 +30,34 @@ def plain_ids(encoder, text):
 @settings(deadline=None, max_examples=300)
 @given(st.text() | st.text(" \n\t \x1c'stl1é.<|>"))
 def test_the_fast_engine_gives_the_tokenizers_ids(encoder, text):
-    assert encoder.fast and encoder.encode(text) == plain_ids(encoder, text)
+    assert encoder.fast and encoder.encode(text).tolist() == plain_ids(encoder, text)
 
 
 def test_special_tokens_long_runs_and_other_vocabularies(encoder, tokenizer_dir):
     for text in ("a <|endoftext|> b", " " * 400_000 + "x", "ab" * 100_000, "\n" * 1_100_000 + "x"):
-        assert encoder.encode(text) == plain_ids(encoder, text)
+        assert encoder.encode(text).tolist() == plain_ids(encoder, text)
     path = str(tokenizer_dir / "word_bpe_49k.json")
     expected = Tokenizer.from_file(path).encode("Some Words", add_special_tokens=False).ids
-    assert Encoder.load(path).encode("Some Words") == expected
+    assert Encoder.load(path).encode("Some Words").tolist() == expected
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*" \n\r\t\xa0\x1c'sl1é.", "the", "<|endoftext|>"])).map("".join))
+def test_cutting_a_text_at_every_word_changes_no_id(encoder, text):
+    assert encoder.encode(text, part_chars=1).tolist() == plain_ids(encoder, text)
+
+
+def test_a_long_text_reaches_the_engines_in_short_parts(encoder, monkeypatch):
+    sizes, encode_part = [], Encoder._encode_part
+
+    def measuring(self, text):
+        sizes.append(len(text))
+        return encode_part(self, text)
+
+    monkeypatch.setattr(Encoder, "_encode_part", measuring)
+    text = f"{prose(1, 20_000)} <|endoftext|> \n\n{prose(2, 20_000, 'de')}\n" * 3
+    assert encoder.encode(text).tolist() == plain_ids(encoder, text)
+    assert sum(sizes) == len(text) > 600_000 and max(sizes) < 66_000
 
 
 def fewest_bins(sizes, capacity):
