@@ -1,5 +1,7 @@
 """Training, validation and search on a table with a planted signal."""
 
+import weakref
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -157,3 +159,18 @@ def test_the_search_query_lists_each_candidate_with_its_fold_aucs(spark, holdout
     assert best[:7] == (1, 900, 3, 3, 0.3, 1.0, 1.0)
     assert best.mean_auc == pytest.approx(np.mean(best[7:10]))
     assert (best.is_best, other.is_best) == (True, False)
+
+
+def test_a_comparison_holds_one_forest_at_a_time(holdout, monkeypatch):
+    held, most_held = [], []
+
+    def counted_fit(learner, rows, seed):
+        held.append(learner)
+        most_held.append(len(held))
+        forest = fit(learner, rows, seed)
+        weakref.finalize(forest, held.pop)
+        return forest
+
+    monkeypatch.setattr(validation, "fit", counted_fit)
+    scores = validation.out_of_fold_scores([Forest(2, 2)], holdout.rows, 3, seed=1)
+    assert (most_held, scores.count()) == ([1, 1, 1], 1201)
