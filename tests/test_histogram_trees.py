@@ -1,5 +1,6 @@
 """The in-task boosting kernel against MLlib, and the fold fits that Spark runs with it."""
 
+import tracemalloc
 from dataclasses import asdict
 
 import numpy as np
@@ -76,3 +77,17 @@ def test_a_bound_on_fitted_rows_leaves_every_row_scored(rows, configure):
     scores = validation.out_of_fold_scores([Boosting(2, 2)], rows, 3, seed=1).toPandas()
     assert len(scores) == 900
     assert sorted(scores.groupby("fold").probability.max() == 0.5) == [False, False, True]
+
+
+def test_many_rows_are_counted_in_full_without_large_temporary_arrays():
+    bins = np.random.default_rng(0).integers(0, 8, (9_000, 100), np.uint16)
+    cuts, labels = [np.arange(7) + 0.5] * 100, (bins[:, 99] > 4) & (bins[:, 0] > 0)
+    tracemalloc.start()
+    try:
+        stump = boost(bins, cuts, labels, asdict(Boosting(1, 1)), seed=1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (stump.feature[0], stump.threshold[0]) == (99, 4.5)
+    assert stump.value[1:] == pytest.approx([-1, 2 * labels[bins[:, 99] > 4].mean() - 1])
+    assert peak < 4 * bins.nbytes
