@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models import diagnostics, validation
+from riskloom.models import diagnostics, training, validation
 from riskloom.models.learners import Boosting, Forest
 from riskloom.models.training import fit, score
 from riskloom.operators.sampling import draw_rows
@@ -174,3 +174,12 @@ def test_a_comparison_holds_one_forest_at_a_time(holdout, monkeypatch):
     monkeypatch.setattr(validation, "fit", counted_fit)
     scores = validation.out_of_fold_scores([Forest(2, 2)], holdout.rows, 3, seed=1)
     assert (most_held, scores.count()) == ([1, 1, 1], 1201)
+
+
+def test_training_tasks_stop_growing_at_the_cores_and_keep_every_row(spark, holdout, configure):
+    configure(training.ROWS_PER_TASK_SETTING, 2)
+    cores = max(spark.sparkContext.defaultParallelism, 12)
+    assert training.training_set(holdout.rows).rdd.getNumPartitions() == cores
+    configure(training.MAX_TASKS_SETTING, 6)
+    shared = training.training_set(holdout.rows, core_share=0.5)
+    assert (shared.rdd.getNumPartitions(), shared.count()) == (3, 1201)
