@@ -1,6 +1,7 @@
 """Training, validation and search on a table with a planted signal."""
 
 import weakref
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from riskloom.plans.train import (
 )
 from riskloom.queries import modelling
 from riskloom.sources.outputs import read_table, write_splits
+from riskloom.sources.scratch import shared_folder
 from riskloom.splits import Splits
 from tests import brute_force
 
@@ -183,3 +185,16 @@ def test_training_tasks_stop_growing_at_the_cores_and_keep_every_row(spark, hold
     configure(training.MAX_TASKS_SETTING, 6)
     shared = training.training_set(holdout.rows, core_share=0.5)
     assert (shared.rdd.getNumPartitions(), shared.count()) == (3, 1201)
+
+
+def test_training_rows_are_stored_in_single_precision_without_loss(spark):
+    names = [f"x{at}" for at in range(80)]
+    values = (f"hash(id, {at}) / 7 AS {name}" for at, name in enumerate(names))
+    table = spark.range(500).selectExpr("id AS transaction_id", "int(id % 2) AS is_fraud", *values)
+    rows = training.AssembleFeatures(names).transform(table)
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(folder.glob("rdd-*/part-*"))
+    placed = training.training_set(rows)
+    stored = sum(path.stat().st_size for path in set(folder.glob("rdd-*/part-*")) - earlier)
+    assert 0 < stored < 6 * 500 * len(names)
+    assert placed.collect() == rows.sort("transaction_id").select("is_fraud", "features").collect()
