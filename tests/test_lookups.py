@@ -85,3 +85,15 @@ def test_encoders_pass_a_table_without_text_through(spark):
     table = spark.range(3)
     encoded = Frequencies.fit(table, [], "id").transform(OneHot.fit(table).transform(table))
     assert encoded.collect() == table.collect()
+
+
+def test_broadcast_figures_are_added_after_the_rows_are_shuffled(configure, skewed):
+    statistics = GroupStatistics.fit(skewed, GROUPS, "amount", "id")
+    broadcast = statistics.transform(skewed).toArrow()
+    configure(lookups.BROADCAST_BYTES_SETTING, statistics.sizes[0])
+    mixed = statistics.transform(skewed)
+    plan = mixed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    last_join, *earlier = (line for line in plan if "Join LeftOuter" in line)
+    assert "_salt" not in last_join and "_salt" in earlier[0]
+    assert mixed.columns == broadcast.column_names
+    assert_same_rows(mixed.toArrow(), broadcast)
