@@ -4,6 +4,7 @@ import weakref
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,3 +199,9 @@ def test_training_rows_are_stored_in_single_precision_without_loss(spark):
     stored = sum(path.stat().st_size for path in set(folder.glob("rdd-*/part-*")) - earlier)
     assert 0 < stored < 6 * 500 * len(names)
     assert placed.collect() == rows.sort("transaction_id").select("is_fraud", "features").collect()
+
+
+def test_a_holdout_is_stored_tightly_compressed(holdout):
+    files = [pq.read_metadata(path.removeprefix("file://")) for path in holdout.rows.inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+    assert sum(file.num_rows for file in files) == 1201
