@@ -91,3 +91,16 @@ def test_many_rows_are_counted_in_full_without_large_temporary_arrays():
     assert (stump.feature[0], stump.threshold[0]) == (99, 4.5)
     assert stump.value[1:] == pytest.approx([-1, 2 * labels[bins[:, 99] > 4].mean() - 1])
     assert peak < 4 * bins.nbytes
+
+
+def test_scoring_in_depth_steps_reaches_every_leaf(table):
+    trees, values = fitted(table, Boosting(4, 7)), table[NAMES].to_numpy()[:100]
+
+    def leaf_value(row, node):
+        while trees.left[node] != node:
+            node = trees.left[node] + (row[trees.feature[node]] > trees.threshold[node])
+        return trees.value[node]
+
+    margins = np.array([sum(leaf_value(row, root) for root in trees.roots) for row in values])
+    assert trees.depth() == 7
+    np.testing.assert_allclose(trees.probabilities(values), 1 / (1 + np.exp(-2 * margins)))
