@@ -12,7 +12,7 @@ from riskloom.operators.levels import NUMERIC, column_roles
 from riskloom.operators.missing import check_no_nulls, missing_counts
 from riskloom.operators.outliers import CapOutliers, collect_fences, exact_fences, outlier_cells
 from riskloom.operators.sketches import estimate_percentiles, estimate_roles
-from riskloom.operators.summaries import aggregate_columns, number_counts
+from riskloom.operators.summaries import column_means, number_counts
 from riskloom.plans import clean
 from riskloom.plans.prepare import prepare
 from riskloom.schema import KEY, SPLIT
@@ -124,7 +124,7 @@ def prune_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cleaning_summary(before: DataFrame, cleaning: clean.Cleaning, after: DataFrame) -> DataFrame:
     capped = outliers.count_outliers(before, after.columns, cleaning.capping.fences)
-    means = aggregate_columns(after, numeric_columns(after), mean_value=F.avg("value"))
+    means = column_means(after, numeric_columns(after))
     return (
         missing_counts(before, after.columns)
         .join(capped, "column_name", "left")
