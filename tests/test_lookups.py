@@ -8,6 +8,7 @@ from riskloom.operators import lookups
 from riskloom.operators.columns import small_table
 from riskloom.operators.encoding import Frequencies, OneHot
 from riskloom.operators.group_features import FirstSeenCodes, GroupFeature, GroupStatistics
+from riskloom.sources.inputs import Payments
 from tests.compare import assert_same_rows
 
 GROUPS = [GroupFeature(["card"], "n", "mean"), GroupFeature(["card", "mail"], "n_pair")]
@@ -97,3 +98,15 @@ def test_broadcast_figures_are_added_after_the_rows_are_shuffled(configure, skew
     assert "_salt" not in last_join and "_salt" in earlier[0]
     assert mixed.columns == broadcast.column_names
     assert_same_rows(mixed.toArrow(), broadcast)
+
+
+def test_few_columns_of_a_large_identity_table_are_not_broadcast(spark, tmp_path):
+    keys = spark.range(100_000).toDF("transaction_id")
+    identity = keys.where("transaction_id % 2 = 0").selectExpr(
+        "*", "sha2(string(transaction_id), 256) AS session", "transaction_id % 5 AS device"
+    )
+    identity.write.parquet(str(tmp_path / "identity"))
+    joined = Payments(keys, spark.read.parquet(str(tmp_path / "identity"))).joined()
+    devices = joined.select("transaction_id", "device")
+    assert "Broadcast" not in devices._jdf.queryExecution().executedPlan().toString()
+    assert devices.agg(F.count("*"), F.count("device")).first() == (100_000, 50_000)
