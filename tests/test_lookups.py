@@ -8,6 +8,7 @@ from riskloom.operators import lookups
 from riskloom.operators.columns import small_table
 from riskloom.operators.encoding import Frequencies, OneHot
 from riskloom.operators.group_features import FirstSeenCodes, GroupFeature, GroupStatistics
+from riskloom.sources import inputs
 from riskloom.sources.inputs import Payments
 from tests.compare import assert_same_rows
 
@@ -110,3 +111,16 @@ def test_few_columns_of_a_large_identity_table_are_not_broadcast(spark, tmp_path
     devices = joined.select("transaction_id", "device")
     assert "Broadcast" not in devices._jdf.queryExecution().executedPlan().toString()
     assert devices.agg(F.count("*"), F.count("device")).first() == (100_000, 50_000)
+
+
+def test_wide_payments_are_sorted_only_if_identity_is_too_large_to_hash(spark, monkeypatch):
+    keys = spark.range(600).toDF("transaction_id")
+    wide = keys.selectExpr("*", "transaction_id / 8 AS amount", "transaction_id % 7 AS card")
+    identity = keys.selectExpr("nullif(transaction_id DIV 2, 9) AS transaction_id", "1 AS device")
+    monkeypatch.setattr(inputs, "_MAX_BROADCAST_BYTES", 0)
+    hashed = Payments(wide, identity).joined()
+    assert "Sort" not in hashed._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(inputs, "_MAX_HASHED_BYTES", 0)
+    merged = Payments(wide, identity).joined()
+    assert "SortMergeJoin" in merged._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(hashed.toArrow(), merged.toArrow())
