@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import SchemaError
 from riskloom.models.learners import Boosting
+from riskloom.operators import lookups
 from riskloom.operators.versions import latest_versions
 from riskloom.plans import scorer as scoring
 from riskloom.queries.features import SAMPLE_DOMAINS
 from riskloom.sources.csv_tables import read_scores
 from riskloom.sources.inputs import Payments, read_input, read_payments
 from riskloom.sources.outputs import read_splits
-from riskloom.sources.scratch import shared_folder
+from riskloom.sources.scratch import materialize_columnar, shared_folder
 from riskloom.streaming.feeds import replay
 from riskloom.streaming.scores import read_stream_scores, start_scoring
 from riskloom.streaming.tables import LiveTable
 from tests.compare import assert_same_rows
+from tests.query_plans import operators_carrying
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +43,26 @@ def test_a_scorer_learns_from_the_same_table_as_the_stages(spark, awkward_dir, s
     assert_same_rows(encoded.toArrow(), staged.toArrow())
 
 
+def test_learning_from_payments_shuffles_wide_rows_once_and_stores_no_joined_table(
+    spark, awkward_dir, stages_dir, configure, monkeypatch
+):
+    stored = []
+
+    def store(table):
+        stored.append((table.columns, operators_carrying("c1:", table)))
+        return materialize_columnar(table)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(lookups.BROADCAST_BYTES_SETTING, 8000)
+    monkeypatch.setattr(scoring, "materialize_columnar", store)
+    _, encoded = scoring.fit_payment_steps(read_payments(spark, awkward_dir), SAMPLE_DOMAINS)
+    assert not any("v1" in columns for columns, _ in stored)
+    assert sum(operators.count("Exchange") for _, operators in stored) == 1
+    staged = read_splits(spark, f"{stages_dir}/encoded").train
+    assert encoded.dtypes == staged.dtypes
+    assert_same_rows(encoded.toArrow(), staged.toArrow())
+
+
 def test_neither_reloading_nor_other_rows_change_a_score(
     spark, awkward_dir, fitted, reloaded, tmp_path
 ):
