@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from riskloom.models import validation
-from riskloom.models.histogram_trees import boost, cut_points
+from riskloom.models.histogram_trees import BinnedRows, boost, cut_points
 from riskloom.models.learners import Boosting
 from riskloom.models.training import AssembleFeatures, fit, score
 from riskloom.operators.sampling import with_folds
@@ -104,3 +104,18 @@ def test_scoring_in_depth_steps_reaches_every_leaf(table):
     margins = np.array([sum(leaf_value(row, root) for root in trees.roots) for row in values])
     assert trees.depth() == 7
     np.testing.assert_allclose(trees.probabilities(values), 1 / (1 + np.exp(-2 * margins)))
+
+
+@pytest.mark.parametrize("n_counted", [0, 300, 2_000, 6_000])
+def test_bundles_count_like_single_features_with_fewer_additions(n_counted):
+    random, widths = np.random.default_rng(0), [32, 32, 1, *[2] * 10, 2_000, 5, 7]
+    columns = np.array([random.integers(0, width, 6_000) for width in widths])
+    targets, rows = random.normal(size=6_000), np.sort(random.permutation(6_000)[:n_counted])
+    binned = BinnedRows.of(columns, widths)
+    expected = [
+        np.bincount(bins[rows], None, width) + 1j * np.bincount(bins[rows], targets[rows], width)
+        for bins, width in zip(columns, widths)
+    ]
+    assert len(binned.codes) == 4
+    np.testing.assert_allclose(binned.histogram(rows, targets), np.concatenate(expected))
+    assert binned.split(rows, 1, 32 + 9)[0].tolist() == rows[columns[1, rows] <= 9].tolist()
