@@ -62,3 +62,9 @@ def test_a_missing_label_stops_the_fit(rows, in_blocks):
     gappy = rows.withColumn("is_fraud", F.expr("if(transaction_id = 7, NULL, is_fraud)"))
     with pytest.raises(Exception, match="is_fraud must be 0 or 1"):
         in_blocks(Boosting(1, 1), gappy)
+
+
+def test_deep_trees_score_like_those_of_mllib(rows, in_blocks):
+    expected, found = fit(Boosting(3, 6), rows, seed=1), in_blocks(Boosting(3, 6), rows)
+    assert probabilities(found, rows) == pytest.approx(probabilities(expected, rows), abs=1e-9)
+    assert [tree.depth for tree in found.trees] == [6] * 3
