@@ -68,3 +68,11 @@ def test_deep_trees_score_like_those_of_mllib(rows, in_blocks):
     expected, found = fit(Boosting(3, 6), rows, seed=1), in_blocks(Boosting(3, 6), rows)
     assert probabilities(found, rows) == pytest.approx(probabilities(expected, rows), abs=1e-9)
     assert [tree.depth for tree in found.trees] == [6] * 3
+
+
+def test_the_least_rows_of_a_leaf_are_counted_over_all_blocks(rows, in_blocks):
+    learner = Boosting(2, 4, 0.1, min_leaf_rows=400)
+    expected, found = fit(learner, rows, seed=1), in_blocks(learner, rows)
+    assert probabilities(found, rows) == pytest.approx(probabilities(expected, rows), abs=1e-9)
+    leaves = np.array([row.leaves for row in found.setLeafCol("leaves").transform(rows).collect()])
+    assert min(np.unique(tree, return_counts=True)[1].min() for tree in leaves.T) >= 400
