@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import functions as F
 
-from riskloom.models import block_boosting, training
+from riskloom.models import block_boosting, diagnostics, training
 from riskloom.models.learners import Boosting
 from riskloom.models.training import AssembleFeatures, fit, score
 
@@ -76,3 +76,10 @@ def test_the_least_rows_of_a_leaf_are_counted_over_all_blocks(rows, in_blocks):
     assert probabilities(found, rows) == pytest.approx(probabilities(expected, rows), abs=1e-9)
     leaves = np.array([row.leaves for row in found.setLeafCol("leaves").transform(rows).collect()])
     assert min(np.unique(tree, return_counts=True)[1].min() for tree in leaves.T) >= 400
+
+
+def test_shallow_trees_have_the_importances_and_losses_of_mllib(rows, in_blocks):
+    models = fit(Boosting(5, 3, 0.1), rows, seed=1), in_blocks(Boosting(5, 3, 0.1), rows)
+    np.testing.assert_allclose(*(model.featureImportances.toArray() for model in models))
+    curves = (diagnostics.loss_curve(model, rows, rows).collect() for model in models)
+    np.testing.assert_allclose(*curves)
