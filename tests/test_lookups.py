@@ -124,3 +124,16 @@ def test_wide_payments_are_sorted_only_if_identity_is_too_large_to_hash(spark, m
     merged = Payments(wide, identity).joined()
     assert "SortMergeJoin" in merged._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(hashed.toArrow(), merged.toArrow())
+
+
+def test_lookups_on_wide_rows_run_in_one_loop_and_keep_every_value(skewed, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    kinds = ["double", "bigint", "boolean", "string"] * 30
+    values = (f"{kind}(nullif((id + {at}) % 7, 3)) AS `x.{at}`" for at, kind in enumerate(kinds))
+    wide = skewed.where("id < 60").selectExpr("*", *values).localCheckpoint()
+    encoded = Frequencies.fit(wide, ["card", "mail"], "id").transform(wide)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(") BroadcastHashJoin") == plan.count("BroadcastHashJoin") == 2
+    kept, expected = encoded.drop("card_freq", "mail_freq"), wide.drop("card", "mail")
+    assert kept.dtypes == expected.dtypes
+    assert kept.sort("id").collect() == expected.sort("id").collect()
