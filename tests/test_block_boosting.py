@@ -83,3 +83,18 @@ def test_shallow_trees_have_the_importances_and_losses_of_mllib(rows, in_blocks)
     np.testing.assert_allclose(*(model.featureImportances.toArray() for model in models))
     curves = (diagnostics.loss_curve(model, rows, rows).collect() for model in models)
     np.testing.assert_allclose(*curves)
+
+
+def test_every_pass_runs_on_the_executor_that_holds_its_block(spark, rows, in_blocks, monkeypatch):
+    count, places, levels = block_boosting._histograms, [], []
+
+    def watched(blocks, *request):
+        sums, scheduled = count(blocks, *request), blocks._jrdd.rdd()
+        places.append(spark.sparkContext._jsc.sc().getPreferredLocs(scheduled, 0).mkString())
+        levels.append(scheduled.dependencies().head().rdd().getStorageLevel())
+        return sums
+
+    monkeypatch.setattr(block_boosting, "_histograms", watched)
+    in_blocks(Boosting(4, 2), rows)
+    assert [place.startswith("executor_") for place in places] == [True] * 8
+    assert all(level.deserialized() and level.useDisk() for level in levels)
